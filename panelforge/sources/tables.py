@@ -17,11 +17,34 @@ FEED_TABLES = (
 )
 
 
+# Fact tables, whose scans are spread when they would run as too few tasks.
+FACT_TABLES = ("desktop_visits", "mobile_visits", "desktop_day_sessions", "mobile_day_sessions")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer
+    splits than that (a few large files or row groups).
+
+    A large table already scans as many tasks and is returned unchanged, so
+    this never adds a shuffle at scale; it only keeps the cores busy when a
+    small input arrives as one or two unsplittable chunks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read fact table ``name``, spread over the cores if it scans too narrowly."""
+    return spread_if_narrow(read_table(spark, root, name))
+
+
 class Tables:
     """Lazy, named access to the tables under one root folder."""
 
@@ -32,7 +55,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in FACT_TABLES:
+            return read_fact(self.spark, self.root, name)
         return read_table(self.spark, self.root, name)

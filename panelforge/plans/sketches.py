@@ -41,7 +41,7 @@ def approx_monthly_reach_by_category(spark: SparkSession, root: str,
     from that table alone.
     """
     path = sketch_table or f"{new_work_dir(spark, 'daily_reach_sketches')}/sketches"
-    daily_reach_sketches(spark, root).write.mode("overwrite").parquet(path)
+    daily_reach_sketches(spark, root).write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     return stored.groupBy("month_num", "top_category").agg(
         hll_estimate(merge_sketches("machines_sketch")).alias("machines_estimate"))

@@ -3,10 +3,11 @@
 The stream is aggregated by Spark's stateful streaming aggregation (state in
 the checkpoint, no watermark, so late rows still count) in ``update`` mode.
 Each micro-batch's updated rows, which carry the new running totals of the
-keys they touch, are written by ``foreachBatch`` into an update log
-partitioned by batch id with dynamic partition overwrite; a replayed batch
-rewrites its own partition, so restarts never double count.  The current
-result is the latest row of every key in the log.
+keys they touch, are appended by ``foreachBatch`` to an update log
+partitioned by batch id.  A replayed batch recomputes the same totals from
+the checkpointed state, so appending them again changes no key's latest
+value and restarts never double count.  The current result is the latest
+row of every key in the log.
 
 Exact distinct counts are kept as running counts per (group, member) pair;
 a group's distinct count is then the number of its non-NULL members.
@@ -30,8 +31,10 @@ def run_update_log(stream: DataFrame, keys: Sequence[str | Column], log_path: st
     agg = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(log_path))
+        # A replayed batch appends the same running totals again; the latest
+        # value per key is unchanged, so no earlier output is ever removed.
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append") \
+            .partitionBy(BATCH).parquet(log_path)
 
     query = (agg.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

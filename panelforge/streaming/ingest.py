@@ -8,15 +8,18 @@ files or bytes per micro-batch.
 
 Each micro-batch is written by ``foreachBatch``, which is at-least-once: a
 batch interrupted after writing part of its output is replayed with the same
-files on restart.  Both outputs (good rows and quarantine) therefore carry
-the batch id as their last partition column and are written with dynamic
-partition overwrite, so a replay replaces exactly what the interrupted
-attempt wrote.  Readers drop that column (:func:`read_bronze`).
+files on restart.  Both outputs (good rows and quarantine) are therefore
+appended under partitions of the batch id and a unique, time-ordered attempt
+id, and a commit marker is written once both are complete.  Readers keep,
+per batch, only the latest committed attempt (:func:`read_bronze`), so a
+replay neither loses nor repeats rows, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +31,13 @@ from ..sources.scan import (CORRUPT, MALFORMED, RAW, RunInfo, bronze_columns, co
                             csv_source, parse_lines, text_source)
 
 BATCH_COLUMN = "ingest_batch"
+ATTEMPT_COLUMN = "ingest_attempt"
+COMMITS = "_committed"
+COMMIT_SCHEMA = StructType([StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())])
 QUARANTINE_SCHEMA = StructType([
     StructField("file_path", StringType()), StructField("line_no", IntegerType()),
     StructField("raw_record", StringType()), StructField(BATCH_COLUMN, LongType()),
+    StructField(ATTEMPT_COLUMN, StringType()),
 ])
 # Files older than this relative to the newest seen file would be forgotten
 # by the file log; keep it long so a rewritten old file is never reloaded.
@@ -67,10 +74,21 @@ def bronze_schema(spec: FeedSpec) -> StructType:
         else:
             t = StringType()
         fields.append(StructField(name, t))
-    fields.append(StructField(BATCH_COLUMN, LongType()))
+    fields += [StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())]
     return StructType(fields)
 
 
+def committed(df: DataFrame, target: str) -> DataFrame:
+    """Rows of ``df`` from the latest committed attempt of each batch of ``target``."""
+    spark = df.sparkSession
+    try:
+        marks = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/{COMMITS}")
+    except Exception:
+        marks = spark.createDataFrame([], COMMIT_SCHEMA)
+    latest = marks.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return df.join(latest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+
+
 def read_bronze(spark: SparkSession, spec: FeedSpec, target: str) -> DataFrame:
     """The bronze table at ``target`` in stored column order, batch column hidden.
 
@@ -78,16 +96,17 @@ def read_bronze(spark: SparkSession, spec: FeedSpec, target: str) -> DataFrame:
     stays text) and an empty path part, stored as a NULL partition, reads
     back as ``''``.
     """
-    df = spark.read.schema(bronze_schema(spec)).parquet(target)
+    df = committed(spark.read.schema(bronze_schema(spec)).parquet(target), target)
     if spec.path_parts:
         df = df.withColumns({"year": F.coalesce("year", F.lit("")),
                              "month": F.coalesce("month", F.lit(""))})
     return df.select(*bronze_columns(spec))
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine side table, batch column hidden."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop(BATCH_COLUMN)
+def read_quarantine(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """The quarantine side table of the load into ``target``, batch columns hidden."""
+    df = committed(spark.read.schema(QUARANTINE_SCHEMA).parquet(path), target)
+    return df.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def parse_batch(batch: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame | None]:
@@ -122,19 +141,29 @@ def parse_batch(batch: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame
     return good, bad
 
 
+def new_attempt() -> str:
+    """A unique attempt id that sorts by start time."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, target: str,
                 quarantine: str | None, batch_id: int, run: RunInfo, between_writes=None) -> None:
-    """Write one batch's outputs, replacing whatever an earlier attempt of the
-    same batch id wrote (dynamic partition overwrite on the batch column)."""
-    rows = conform_feed(good, spec, run).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-    parts = [*spec.partition_by, BATCH_COLUMN]
-    (rows.hint("rebalance", *parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target))
+    """Append one batch attempt's outputs, then mark the attempt committed.
+
+    An earlier, interrupted attempt of the same batch keeps its files but is
+    never read, because readers take the latest committed attempt.
+    """
+    attempt = new_attempt()
+    tag = {BATCH_COLUMN: F.lit(batch_id).cast("bigint"), ATTEMPT_COLUMN: F.lit(attempt)}
+    rows = conform_feed(good, spec, run).withColumns(tag)
+    parts = [*spec.partition_by, BATCH_COLUMN, ATTEMPT_COLUMN]
+    rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(target)
     if between_writes is not None:
         between_writes(batch_id)
     if bad is not None and quarantine:
-        (bad.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(quarantine))
+        bad.withColumns(tag).write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(quarantine)
+    good.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA) \
+        .coalesce(1).write.mode("append").json(f"{target}/{COMMITS}")
 
 
 def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkpoint: str,

@@ -60,7 +60,7 @@ def test_crash_between_writes_is_replayed_without_duplicates(spark, scratch):
     load(spark, scratch)
     bronze = read_bronze(spark, SPEC, f"{scratch}/bronze")
     assert sorted(r["machine_id"] for r in bronze.collect()) == [1, 2, 3]
-    q = sorted((r["line_no"], r["raw_record"]) for r in read_quarantine(spark, f"{scratch}/q").collect())
+    q = sorted((r["line_no"], r["raw_record"]) for r in read_quarantine(spark, f"{scratch}/q", f"{scratch}/bronze").collect())
     assert q == [(2, "bad line"), (2, "x\ty")]
 
 

@@ -255,19 +255,25 @@ def co_visitation_site_pairs(spark: SparkSession, root: str, min_machines: int =
     """Pairs of domains visited by the same machines in a month, with Jaccard overlap.
 
     Pairs are formed by a self-join on (month, machine) of the distinct
-    (month, domain, machine) rows; adaptive skew handling splits machines
-    with very many domains across tasks, and the pair counts are aggregated
-    partially before the shuffle.
+    (month, domain, machine) rows.  Before the join, domains with fewer than
+    ``min_machines`` machines (they cannot reach the threshold in any pair)
+    and machines left with a single domain (they form no pair) are removed,
+    which cuts the quadratic part to the rows that can matter.  Adaptive skew
+    handling splits machines with very many domains across tasks, and pair
+    counts are aggregated partially before the shuffle.
     """
     dm = monthly_domain_machines(spark, root)
-    a, b = dm.alias("a"), dm.alias("b")
+    size = dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n"))
+    wide = dm.join(size.where(F.col("n") >= min_machines), ["month_num", "domain"], "left_semi")
+    span = wide.groupBy("month_num", "machine_id").agg(F.count(F.lit(1)).alias("k"))
+    wide = wide.join(span.where(F.col("k") >= 2), ["month_num", "machine_id"], "left_semi")
+    a, b = wide.alias("a"), wide.alias("b")
     pairs = a.join(b, (F.col("a.month_num") == F.col("b.month_num"))
                    & (F.col("a.machine_id") == F.col("b.machine_id"))
                    & (F.col("a.domain") < F.col("b.domain")))
     g = (pairs.groupBy(F.col("a.month_num").alias("month_num"), F.col("a.domain").alias("domain_a"),
                        F.col("b.domain").alias("domain_b"))
          .agg(F.count(F.lit(1)).alias("machines")).where(F.col("machines") >= min_machines))
-    size = dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n"))
     sa = size.select("month_num", F.col("domain").alias("domain_a"), F.col("n").alias("na"))
     sb = size.select("month_num", F.col("domain").alias("domain_b"), F.col("n").alias("nb"))
     out = g.join(sa, ["month_num", "domain_a"]).join(sb, ["month_num", "domain_b"])

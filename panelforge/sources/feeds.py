@@ -76,6 +76,13 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def schema_from_json_file(spark, path: str) -> StructType:
+    """A schema stored as a Spark JSON schema document (any file system Spark reads)."""
+    import json
+    text = spark.read.text(path, wholetext=True).first()[0]
+    return StructType.fromJson(json.loads(text))
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """How one feed is selected, parsed and stamped on load.

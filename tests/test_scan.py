@@ -72,3 +72,23 @@ def test_sql_file_binds_values_and_identifiers(spark, scratch):
         sql_transform(spark, path, {"t": "ten"})
     with pytest.raises(FileNotFoundError):
         sql_transform(spark, os.path.join(scratch, "none.sql"), {})
+
+
+def test_corrupt_and_good_files_side_by_side(spark, scratch):
+    from panelforge.sources.feeds import FEEDS
+    path = os.path.join(scratch, "feed")
+    os.makedirs(path)
+    with gzip.open(os.path.join(path, "good_20240101.txt.gz"), "wt") as f:
+        f.write("1\tname\t1252\n")
+    with open(os.path.join(path, "broken_20240102.txt.gz"), "wb") as f:
+        f.write(b"this is not gzip data")  # made up for the test: a corrupt upload
+    rows = csv_source(spark.read, FEEDS["search_entities"], path).select("search_id", "web_name").collect()
+    assert [tuple(r) for r in rows] == [(1, "name")]
+
+
+def test_schema_from_json_file(spark, scratch):
+    from panelforge.sources.feeds import schema_from_json_file, schema_of
+    path = os.path.join(scratch, "schema.json")
+    with open(path, "w") as f:
+        f.write(schema_of("machine_os").json())
+    assert schema_from_json_file(spark, path) == schema_of("machine_os")

@@ -76,17 +76,19 @@ def panel_weight_raking(spark: SparkSession, root: str, month: int = 291) -> Dat
 
 
 def person_month_sites(visits: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per (person, month): visits and the distinct domains visited, as a bag."""
+    """Per (person, month): visit count and the set of distinct domains visited.
+
+    Visits are reduced to distinct (person, month, domain) rows first, so the
+    set a person-month carries is bounded by the domains it visited (its
+    feature vector), never by its number of visits.
+    """
     v = with_month(visits.select("time_id", "person_id", "domain_name")
                    .where(F.col("person_id").isNotNull()), calendar)
     pd = (v.select("person_id", "month_num", lower_domain("domain_name").alias("domain"))
-          .where(F.col("domain").isNotNull())
           .groupBy("person_id", "month_num", "domain").agg(F.count(F.lit(1)).alias("n")))
-    # The repeated domain list is bounded by the number of distinct domains.
     return pd.groupBy("person_id", "month_num").agg(
         F.sum("n").alias("visits"),
-        F.flatten(F.collect_list(F.array_repeat(F.col("domain"), F.least(F.col("n"), F.lit(50)).cast("int"))))
-        .alias("domains"))
+        F.collect_list("domain").alias("domains"))
 
 
 def gender_labels(person_demos: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def gender_from_browsing_classifier(spark: SparkSession, root: str, train_months
                                     score_month: int = 291, min_visits: int = 20) -> DataFrame:
     """Predicted gender of persons active in ``score_month`` from the sites they visit.
 
-    A logistic regression on TF-IDF weighted domain counts is trained on
+    A logistic regression on IDF-weighted domain presence is trained on
     labelled person-months of ``train_months`` and scores every person with
     at least ``min_visits`` visits in ``score_month``.
     """

@@ -13,12 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_root
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)  # make sure a checkpoint directory is set
-    return df.checkpoint(eager=True)
+from ..session import materialize as _checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

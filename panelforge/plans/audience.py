@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import lower_domain, safe_ratio
 from ..operators.ranking import top_k_per_group
+from ..session import materialize
 from ..sources.tables import Tables
 from .common import month_text_to_int, with_month, with_top_category
 
@@ -262,7 +263,7 @@ def co_visitation_site_pairs(spark: SparkSession, root: str, min_machines: int =
     handling splits machines with very many domains across tasks, and pair
     counts are aggregated partially before the shuffle.
     """
-    dm = monthly_domain_machines(spark, root)
+    dm = materialize(monthly_domain_machines(spark, root))
     size = dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n"))
     wide = dm.join(size.where(F.col("n") >= min_machines), ["month_num", "domain"], "left_semi")
     span = wide.groupBy("month_num", "machine_id").agg(F.count(F.lit(1)).alias("k"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import lower_domain
 from ..operators.sketches import (hll_estimate, hll_sketch, lsh_band_keys, merge_sketches,
                                   minhash_signature)
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources.tables import Tables
 from .audience import monthly_domain_machines
 from .common import with_month, with_top_category
@@ -88,7 +88,7 @@ def site_similarity_minhash(spark: SparkSession, root: str, threshold: float = 0
     then scored exactly from the (month, domain, machine) rows and kept from
     ``threshold`` on, so the reported similarity is the true Jaccard value.
     """
-    dm = monthly_domain_machines(spark, root)
+    dm = materialize(monthly_domain_machines(spark, root))
     sig = dm.groupBy("month_num", "domain").agg(*minhash_signature("machine_id", slots))
     bands = sig.select("month_num", "domain", F.explode(lsh_band_keys(slots, rows_per_band)).alias("b")) \
         .select("month_num", "domain", "b.band", "b.bucket")

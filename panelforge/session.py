@@ -85,3 +85,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as a Parquet table under the working root and read it back.
+
+    Used for intermediate results that several branches of a job read: they
+    are computed once (not per branch), the lineage is cut, the files survive
+    the loss of an executor, and the re-read table carries real size
+    statistics for later join planning.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, label)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import lower_domain
+from ..operators.enrich import bounded_broadcast
 from ..operators.ranking import top_k_per_group
 
+# Distinct (machine, domain) pairs of clicks broadcast to the visit scan when
+# at most this many; otherwise the semi-join is a shuffle join.
+CLICK_KEY_BROADCAST_ROWS = 5_000_000
+
 
 def normalize_phrase(col: str) -> F.Column:
     """Trimmed, lower-cased, inner white-space runs collapsed to one space."""
@@ -75,9 +80,12 @@ def search_to_visit_attribution(clicks: DataFrame, visits: DataFrame, window_sec
 
     A click is attributed when a desktop visit of the same machine to the
     same domain (ignoring case) happens within ``window_seconds`` after it.
-    The range condition is bucketed: both sides are keyed on
-    (machine, domain, time bucket of the window's length) and a click probes
-    its own bucket and the next one, so the join stays an equi-join.
+    Visits are first reduced to the (machine, domain) pairs that have clicks
+    (a semi-join against the much smaller click keys), so the bulk of the
+    visit table is never shuffled.  The range condition is bucketed: both
+    sides are keyed on (machine, domain, time bucket of the window's length)
+    and a click probes its own bucket and the next one, so the join stays an
+    equi-join and a busy machine is spread over its buckets.
     """
     c = (clicks.where(F.col("click_id").isNotNull() & F.col("machine_id").isNotNull()
                       & F.col("dest_domain").isNotNull() & F.col("ss2k").isNotNull())
@@ -88,10 +96,14 @@ def search_to_visit_attribution(clicks: DataFrame, visits: DataFrame, window_sec
         F.floor(F.col("click_ss2k") / window_seconds),
         F.floor(F.col("click_ss2k") / window_seconds) + 1)).alias("bucket"),
         lower_domain("dest_domain").alias("domain"))
+    click_keys = bounded_broadcast(
+        probes.select(F.col("machine_id").alias("v_machine"), F.col("domain").alias("v_domain")).distinct(),
+        CLICK_KEY_BROADCAST_ROWS)
     v = (visits.where(F.col("machine_id").isNotNull() & F.col("ss2k").isNotNull()
                       & F.col("domain_name").isNotNull())
          .select(F.col("machine_id").alias("v_machine"), lower_domain("domain_name").alias("v_domain"),
                  F.col("ss2k").alias("v_ss2k"))
+         .join(click_keys, ["v_machine", "v_domain"], "left_semi")
          .withColumn("v_bucket", F.floor(F.col("v_ss2k") / window_seconds))
          .groupBy("v_machine", "v_domain", "v_bucket", "v_ss2k").agg(F.lit(1).alias("__one"))
          .drop("__one"))

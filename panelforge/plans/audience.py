@@ -381,3 +381,38 @@ def sessionize_desktop_visits(spark: SparkSession, root: str, gap_seconds: int =
         F.min("ss2k").alias("session_start"), F.max("ss2k").alias("session_end"),
         F.count(F.lit(1)).alias("visits"),
         F.countDistinct(lower_domain("domain_name")).alias("domains")).drop("session_no")
+
+
+def weekly_reach_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Reach (unique machines), visits and average frequency per week and top category."""
+    t = Tables(spark, root)
+    weeks = t.day_calendar.select("time_id", "week_num", "month_num").where(
+        F.col("time_id").isNotNull()).distinct()
+    v = t.desktop_visits.select("time_id", "pattern_id", "machine_id").join(weeks, "time_id")
+    v = with_top_category(v, t.site_hierarchy)
+    g = v.groupBy("week_num", "top_category").agg(
+        F.countDistinct("machine_id").alias("machines"), F.count(F.lit(1)).alias("visits"))
+    return g.withColumn("frequency", safe_ratio(F.col("visits"), F.col("machines")))
+
+
+def category_audience_duplication(spark: SparkSession, root: str) -> DataFrame:
+    """For each month and ordered pair of top categories, the machines reached by both
+    and the share of the first category's audience that the second also reached.
+
+    Categories are a small fixed set, so the per-machine pairing is bounded by
+    the square of the number of categories.
+    """
+    t = Tables(spark, root)
+    v = with_month(t.desktop_visits.select("time_id", "pattern_id", "machine_id")
+                   .where(F.col("machine_id").isNotNull()), t.day_calendar)
+    v = with_top_category(v, t.site_hierarchy).where(F.col("top_category").isNotNull())
+    cm = v.select("month_num", "top_category", "machine_id").distinct()
+    a = cm.select("month_num", "machine_id", F.col("top_category").alias("category_a"))
+    b = cm.select("month_num", "machine_id", F.col("top_category").alias("category_b"))
+    both = (a.join(b, ["month_num", "machine_id"]).where(F.col("category_a") != F.col("category_b"))
+            .groupBy("month_num", "category_a", "category_b").agg(F.count(F.lit(1)).alias("machines_both")))
+    size = cm.groupBy("month_num", F.col("top_category").alias("category_a")).agg(
+        F.count(F.lit(1)).alias("machines_a"))
+    out = both.join(size, ["month_num", "category_a"])
+    return out.select("month_num", "category_a", "category_b", "machines_a", "machines_both",
+                      (F.col("machines_both") / F.col("machines_a")).alias("share_of_a"))

@@ -9,9 +9,7 @@ computed in one partially aggregated pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # log2 of the sketch's bucket count: 2^14 buckets, about 0.8% standard error.

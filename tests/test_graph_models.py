@@ -1,7 +1,5 @@
 """Graph and model jobs against brute-force versions on the same inputs."""
 
-import pytest
-
 from panelforge.operators.graph import connected_components, pagerank
 from panelforge.plans import graph, models
 

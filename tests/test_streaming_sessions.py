@@ -90,3 +90,17 @@ def test_gender_classifier_meets_quality_bar(spark):
     acc = sum((r["predicted"] == "Female") == (r["label"] == 1.0) for r in rows) / len(rows)
     assert auc >= 0.8 and acc >= 0.75
     assert all(0.0 <= r["p_female"] <= 1.0 for r in pred.collect())
+
+
+def test_machine_sample_is_reproducible_and_whole(spark):
+    root = data_root("sf0.1")
+    a = audience.sample_panel_machines(spark, root)
+    b = audience.sample_panel_machines(spark, root)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    visits = read_table(spark, root, "desktop_visits")
+    kept = a.select("machine_id").distinct()
+    total = visits.where(F.col("machine_id").isNotNull()).select("machine_id").distinct().count()
+    share = kept.count() / total
+    assert total >= 1000 and 0.07 <= share <= 0.13
+    # every visit of a kept machine is in the sample
+    assert visits.join(kept, "machine_id").count() == a.count()

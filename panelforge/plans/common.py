@@ -49,7 +49,9 @@ def with_top_category(facts: DataFrame, hierarchy: DataFrame, month: str = "mont
     """Facts with ``top_category`` of their month and pattern (NULL if unmapped)."""
     look = top_category_lookup(hierarchy).withColumnRenamed("month_id", "__map_month") \
         .withColumnRenamed("pattern_id", "__map_pattern")
-    look = bounded_broadcast(look, TOP_CATEGORY_BROADCAST_ROWS)
+    # the lookup has at most one row per hierarchy row, so a count of the raw
+    # hierarchy scan usually proves the bound without computing the lookup
+    look = bounded_broadcast(look, TOP_CATEGORY_BROADCAST_ROWS, bound_by=hierarchy)
     joined = facts.join(look, (facts[month] == look["__map_month"])
                         & (facts["pattern_id"] == look["__map_pattern"]), "left")
     return joined.drop("__map_month", "__map_pattern")

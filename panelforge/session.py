@@ -26,6 +26,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Streaming state (running counts per key) lives in RocksDB: off-heap,
+    # spilling to local disk and checkpointed to the shared folder, so state
+    # far larger than executor memory is fine.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

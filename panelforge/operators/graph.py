@@ -9,7 +9,8 @@ recomputed from the last checkpoint rather than from the start.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,41 +45,44 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     raise RuntimeError(f"components did not converge in {max_iterations} iterations")
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iterations: int = 500, check_every: int = 5) -> DataFrame:
+# Up to this many nodes the rank vector is broadcast to the edge partitions
+# each iteration (about 16 bytes per node); beyond it the joins shuffle.
+PAGERANK_BROADCAST_NODES = 2_000_000
+
+
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             cut_every: int = 20) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    ``edges`` has (src, dst, weight); ``nodes`` has (node).  rank(v) =
-    (1 - d) / N + d * (sum over u of rank(u) * w(u, v) / out(u) + dangling / N).
-    Iterates until the L1 change falls below ``tol`` (checked every
-    ``check_every`` iterations).  Returns (node, rank).
+    ``edges`` has (src, dst, weight); ``nodes`` has (node).  The ranks solve
+    rank(v) = (1 - d) / N + d * (sum over u of rank(u) * w(u, v) / out(u) + dangling / N).
+    With uniform teleport and uniform dangling redistribution, that vector
+    is the normalised solution of y = (1 - d) / N + d * P'y, where P' simply
+    ignores nodes without out-edges; iterating y reads the previous vector
+    once per step, so no global sum is needed until the final normalisation.
+    The iteration contracts by d in L1 norm; the loop runs enough iterations
+    for an error below ``tol`` after normalisation (the sum of y is at least
+    1 - d).  The vector is written out every ``cut_every`` iterations to cut
+    the lineage.  Returns (node, rank).
     """
-    spark = edges.sparkSession
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    iterations = max(1, math.ceil(math.log(tol * (1 - damping) / 4.0) / math.log(damping)))
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = _checkpoint(edges.join(out, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = _checkpoint(nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-        F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_iterations + 1):
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .crossJoin(F.broadcast(dangling))
-               .select("node", "has_out",
-                       ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
-                       F.col("rank").alias("prev")))
-        if i % check_every == 0:
-            new = _checkpoint(new)
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
-            ranks = new.drop("prev")
-            if delta < tol:
-                break
-        else:
-            ranks = new.drop("prev").persist(StorageLevel.MEMORY_AND_DISK)
-    return ranks.select("node", "rank")
+    base = _checkpoint(nodes.select("node").distinct())
+    small = n <= PAGERANK_BROADCAST_NODES
+    hint = F.broadcast if small else (lambda df: df)
+    y = base.withColumn("y", F.lit(1.0 / n))
+    for i in range(1, iterations + 1):
+        contrib = (norm.join(hint(y.select(F.col("node").alias("src"), "y")), "src")
+                   .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("c")))
+        y = base.join(hint(contrib.withColumnRenamed("dst", "node")), "node", "left").select(
+            "node", ((1 - damping) / n + damping * F.coalesce("c", F.lit(0.0))).alias("y"))
+        if i % cut_every == 0 or i == iterations:
+            y = _checkpoint(y)
+    total = y.agg(F.sum("y").alias("total")).withColumn("__one", F.lit(1))
+    return (y.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+            .select("node", (F.col("y") / F.col("total")).alias("rank")))

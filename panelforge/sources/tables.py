@@ -26,16 +26,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Only scans with fewer splits than this are ever spread: at 128 MB per split
+# that bounds the extra shuffle to inputs of about 8 GB.
+MAX_SPREAD_SPLITS = 64
+
+
 def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer
-    splits than that (a few large files or row groups).
+    """Round-robin ``df`` over the default parallelism when its scan has very
+    few splits (one or two large files or row groups).
 
-    A large table already scans as many tasks and is returned unchanged, so
-    this never adds a shuffle at scale; it only keeps the cores busy when a
-    small input arrives as one or two unsplittable chunks.
+    Only inputs scanning as fewer than ``MAX_SPREAD_SPLITS`` tasks are
+    spread, so a large table, which already scans as many tasks, is never
+    reshuffled; this only keeps the cores busy when a small input arrives as
+    a few unsplittable chunks.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, MAX_SPREAD_SPLITS):
         return df
     return df.repartition(target)
 

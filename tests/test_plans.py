@@ -19,6 +19,11 @@ def test_desktop_silver_broadcasts_stored_dimensions(spark):
     assert "BroadcastHashJoin" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    # no join is keyed on the month alone (the either-key join adds the kind and key)
+    import re
+    for keys in re.findall(r"(?:HashJoin|SortMergeJoin) \[([^\]]*)\]", text):
+        names = [k.split("#")[0].strip() for k in keys.split(",")]
+        assert names != ["month_num"], keys
 
 
 def test_report_prunes_columns_at_the_scan(spark):

@@ -157,10 +157,16 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
             total *= _WORD_BASE
             total += hashes[step:step + count]
         return mix(total)
+    starts = np.arange(count)
+    return span_hashes(hashes, starts, starts + length)
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the word hashes from each of ``starts`` to before each of ``ends``."""
     up, down = _WORD_POWERS.upto(len(hashes) + 1)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
-    return mix((sums[length:] - sums[:count]) * down[:count])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -17,32 +17,35 @@ from pyspark.sql import functions as F
 from ..session import materialize as _checkpoint
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Connected components of an undirected graph given as an edge list.
 
     Returns ``(vertex, component)`` where ``component`` is the least vertex
-    id of the component.  Min-label propagation: each round a vertex takes
-    the least label among itself and its neighbours, until no label changes.
+    id of the component.  Edges with a null end are left out.
+
+    Each round makes every vertex hand its larger neighbours to the least one
+    it knows (large star), then its smaller ones and itself (small star).
+    Every component shrinks to a star around its least vertex within a number
+    of rounds that follows the logarithm of its size, long chains included.
+    The loop ends when a round changes no edge.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _checkpoint(both)
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
-    labels = _checkpoint(labels)
-    for _ in range(max_iterations):
-        nbr = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nbr_label"))
-        new = (labels.join(nbr, labels["v"] == nbr["a"], "left")
-               .select("v", F.least("label", F.coalesce("nbr_label", "label")).alias("label"),
-                       (F.col("nbr_label") < F.col("label")).alias("changed")))
-        new = _checkpoint(new)
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.drop("changed")
-        if not changed:
-            return labels.withColumnRenamed("v", "vertex").withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    alone = e.where("a = b").select(F.col("a").alias("vertex"), F.col("a").alias("component"))
+    edge = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    e = _checkpoint(e.where("a != b").select(*edge("a", "b")).distinct())
+    before = None
+    while (state := e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()) != before:
+        before = state
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
+        large = (both.where("b > a").join(least, "a").select(*edge("b", "least")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = large.join(least, "a")
+        e = _checkpoint(small.where("b != least").select(*edge("b", "least"))
+                        .unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+    stars = e.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    roots = e.select(F.col("b").alias("vertex"), F.col("b").alias("component"))
+    return stars.unionByName(roots.unionByName(alone.join(stars, "vertex", "left_anti")).distinct())
 
 
 # Up to this many nodes the rank vector is broadcast to the edge partitions

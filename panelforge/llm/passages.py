@@ -5,7 +5,8 @@ then, round by round, pairs of neighbouring symbols.  Which neighbours pair up i
 decided by their names alone, and a name is a hash of what it stands for, so all
 tasks name the corpus alike and equal passages get equal symbols inside.  With
 each symbol goes the span of words that decided it.  Any window of words thus has
-an anchor that follows from its own words: the longest symbol decided within it.
+an anchor that follows from its own words: of the symbols decided within it, one
+of the last round that has any, namely that of the least name.
 
 1. Anchors that occur once can't lie in a repeated window.  Anchors that always
    occur with the same words around them settle all of their windows at once.
@@ -20,10 +21,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from .stages import store
 from .words import NON_SPACE, gram_hashes, list_array, mix, ranges, run_starts, span_hashes, split_words
 
 WINDOW = 35
@@ -82,14 +83,21 @@ def find_anchors(hashes: np.ndarray, offsets: np.ndarray, window: int) -> tuple[
     names, before = [], 0
     todo = np.arange(len(at))
     for name, low, high in reversed(_levels(hashes, offsets, window)):
-        # Of the symbols decided within a window, the leftmost.
         inside = high - low <= window
         name, low, high = name[inside], low[inside], high[inside]
         if len(name) and len(todo):
-            place = np.searchsorted(low, at[todo])
-            found = place < len(low)
-            found[found] = high[place[found]] <= at[todo[found]] + window
-            anchor[todo[found]] = before + place[found]
+            # Symbols ``place`` to before ``stop`` are decided within the window.
+            place, stop = np.searchsorted(low, at[todo]), np.searchsorted(high, at[todo] + window, "right")
+            found = stop > place
+            place, stop = place[found], stop[found]
+            best, least = place.copy(), name[place]
+            for step in range(1, int((stop - place).max(initial=0))):
+                more = np.flatnonzero(place + step < stop)
+                other = name[place[more] + step]
+                less = other < least[more]
+                best[more[less]] = place[more[less]] + step
+                least[more[less]] = other[less]
+            anchor[todo[found]] = before + best
             todo = todo[~found]
         names.append(name)
         before += len(name)
@@ -134,48 +142,41 @@ def _windows(window: int):
             at = ranges(_flat(own, "start") + words.offsets[text], sizes)
             text = np.repeat(text, sizes)
             one, two = gram_hashes(words.hashes, window), gram_hashes(mix(words.hashes), window)
-            found.append((one[at].view(np.int64), two[at].view(np.int64), (at - words.offsets[text]).astype(np.int32),
+            found.append((one[at].view(np.int64), two[at].astype(np.int32), (at - words.offsets[text]).astype(np.int32),
                           np.bincount(text, minlength=len(counts))))
         *columns, counts = (np.concatenate(x) for x in zip(*found, strict=True))
         return list_array(pa.StructArray.from_arrays([pa.array(x) for x in columns], ["one", "two", "start"]), counts)
 
-    return F.arrow_udf(scan, "array<struct<one: bigint, two: bigint, start: int>>")
-
-
-def _text_code(text: Column) -> list[Column]:
-    """Columns by which texts are told apart."""
-    return [F.xxhash64(text).alias("code"), F.octet_length(text).alias("bytes")]
+    return F.arrow_udf(scan, "array<struct<one: bigint, two: int, start: int>>")
 
 
 def find_repeats(documents: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Windows of ``window`` words that occur more than once in the corpus.
 
     Words are what white space separates, unchanged.  Returns a row for each
-    distinct text that has such windows: ``code`` and ``bytes`` (XXH64 hash and
-    UTF-8 length of the text) and ``repeats``, groups of windows given by the
-    first one's ``start`` and their number ``size``.  Repeated rows count as
-    occurrences of their own; null and short texts have no windows.
+    distinct text that has such windows: ``code`` (the text's XXH64 hash) and
+    ``repeats``, groups of windows given by the first one's ``start`` and their
+    number ``size``.  Repeated rows count as occurrences of their own; null and
+    short texts have no windows.
     """
-    texts = documents.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-    groups = (texts.select(*_text_code(F.col("text")), F.explode(_anchors(window)("text")).alias("group"))
-              .select("code", "bytes", "group.*"))
+    texts = documents.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("code"), F.col(text).alias("text"))
+    groups = texts.select("code", F.explode(_anchors(window)("text")).alias("group")).select("code", "group.*")
     shared = (groups.groupBy("name").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
               .where("n > 1").select("name", (F.col("a") == F.col("b")).alias("settled")))
     place = F.struct("start", "size")
-    found = materialize(
-        groups.drop("around").join(shared, "name").groupBy("code", "bytes").agg(
+    found = store(
+        groups.drop("around").join(shared, "name").groupBy("code").agg(
             F.collect_set(F.when(F.col("settled"), place)).alias("settled"),
             F.collect_set(F.when(~F.col("settled"), place)).alias("open")), "anchors")
 
-    open_groups = found.where(F.size("open") > 0).select("code", "bytes", "open")
-    windows = (texts.select(*_text_code(F.col("text")), "text").join(open_groups, ["code", "bytes"])
-               .select("code", "bytes", F.explode(_windows(window)("text", "open")).alias("window"))
-               .select("code", "bytes", "window.*"))
+    windows = store(
+        texts.join(found.where(F.size("open") > 0).select("code", "open"), "code")
+        .select("code", F.explode(_windows(window)("text", "open")).alias("window")).select("code", "window.*"), "windows")
     repeated = windows.groupBy("one", "two").count().where("count > 1").drop("count")
-    singly = windows.join(repeated, ["one", "two"], "left_semi").groupBy("code", "bytes").agg(
+    singly = windows.join(repeated, ["one", "two"], "left_semi").groupBy("code").agg(
         F.transform(F.collect_set("start"), lambda x: F.struct(x.alias("start"), F.lit(1).alias("size"))).alias("repeats"))
-    return (found.where(F.size("settled") > 0).select("code", "bytes", F.col("settled").alias("repeats")).unionByName(singly)
-            .groupBy("code", "bytes").agg(F.flatten(F.collect_list("repeats")).alias("repeats")))
+    return store(found.where(F.size("settled") > 0).select("code", F.col("settled").alias("repeats")).unionByName(singly)
+                 .groupBy("code").agg(F.flatten(F.collect_list("repeats")).alias("repeats")), "repeats")
 
 
 def _without(window: int):
@@ -219,8 +220,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", window: int = WINDO
     first one too.  A null text counts as empty; no row is dropped.
     """
     repeats = find_repeats(documents, text, window)
-    rows = documents.select(F.struct("*").alias("document"), *_text_code(F.col(text)))
-    return rows.join(repeats, ["code", "bytes"], "left").select(
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(text).alias("code"))
+    return rows.join(repeats, "code", "left").select(
         "document", _without(window)(F.col("document")[text], "repeats").alias("result"))
 
 

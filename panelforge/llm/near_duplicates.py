@@ -16,6 +16,7 @@ member of its group, never all pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .stages import store
-from .words import ALPHANUMERIC, gram_hashes, list_array, mix, ranges, run_starts, split_words
+from .words import ALPHANUMERIC, gram_hashes, list_array, mix, run_starts, split_words
 
 GRAM = 5
 SIMILARITY = 0.8
@@ -49,12 +50,11 @@ def runs_needed(recall: float, similarity: float, rounds: int = ROUNDS) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
-def gram_sets(texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-gram hashes of each text, one text after another, and their numbers.
+def gram_sets(texts: pa.Array, gram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-gram hashes, one text after another, and their numbers, for a slice of texts at a time.
 
     A text of fewer words has one gram of all of them; one without words has none.
     """
-    grams, sizes = [], []
     for words in split_words(texts, ALPHANUMERIC, lower=True):
         n_words = np.diff(words.offsets)
         at = run_starts(words.offsets, gram)
@@ -68,23 +68,24 @@ def gram_sets(texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
         row, code = row[order], code[order]
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (code[1:] != code[:-1])
-        grams.append(code[new])
-        sizes.append(np.bincount(row[new], minlength=len(n_words)))
-    return np.concatenate(grams), np.concatenate(sizes)
+        yield code[new], np.bincount(row[new], minlength=len(n_words))
 
 
 def _signer(gram: int):
     """Arrow function from texts to signatures; null for texts without words."""
     def sign(texts: pa.Array) -> pa.Array:
-        grams, sizes = gram_sets(texts, gram)
-        some = sizes > 0
-        starts = (np.cumsum(sizes) - sizes)[some]
-        signature = np.zeros((len(starts), PLACES), np.int32)
-        for place, (factor, term) in enumerate(_FACTORS if len(starts) else ()):
-            least = np.minimum.reduceat(grams * factor + term, starts)
-            signature[:, place] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        offsets = np.concatenate([[0], np.cumsum(some * PLACES)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(signature.ravel()), mask=pa.array(~some))
+        signatures, filled = [], []
+        for grams, sizes in gram_sets(texts, gram):
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            signature = np.zeros((len(starts), PLACES), np.int32)
+            for place, (factor, term) in enumerate(_FACTORS if len(starts) else ()):
+                least = np.minimum.reduceat(grams * factor + term, starts)
+                signature[:, place] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            signatures.append(signature.ravel())
+            filled.append(sizes > 0)
+        filled = np.concatenate(filled)
+        offsets = np.concatenate([[0], np.cumsum(filled * PLACES)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(signatures)), mask=pa.array(~filled))
 
     return F.arrow_udf(sign, "array<int>")
 
@@ -195,7 +196,8 @@ def _exact_search(similarity: float, gram: int):
         links, group, first = np.zeros(len(code), np.int64), code.copy(), 0
         for count in counts.tolist():
             own = slice(first, first + count)
-            linked = compare(*gram_sets(texts.slice(first, count), gram), block[own])
+            sets = zip(*gram_sets(texts.slice(first, count), gram), strict=True)
+            linked = compare(*map(np.concatenate, sets), block[own])
             links[own] = linked @ copies[own]
             group[own] = code[own][_groups(count, *np.nonzero(linked))]
             first += count

@@ -229,7 +229,8 @@ def similar_texts(documents: DataFrame, text: str = "text", similarity: float =
     blocks = together.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
     placed = together.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("code", "component"), "blocks").cast("int"))
-    one_each = texts.join(placed.select("code"), "code", "left_semi").groupBy("code").agg(F.first("text").alias("text"))
+    # Copies are combined before the shuffle, so a text that fills the corpus is one row.
+    one_each = texts.groupBy("code").agg(F.first("text").alias("text"))
     pairs = (placed.join(one_each, "code")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))

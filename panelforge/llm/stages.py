@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import materialize
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python 1,000 at a time, as a default batch of 10,000 rows takes ten times the memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def store(step: DataFrame, label: str) -> DataFrame:
     """Write ``step`` once to the shared working folder and read it back.
 

@@ -11,23 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm import bpe, decontamination, near_duplicates, passages, toxicity
-from panelforge.llm.stages import store
+from panelforge.llm.stages import store, use_small_batches
 from panelforge.llm.token_counts import read_tokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` doesn't find toxic."""
+    use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return toxicity.remove_toxic(docs, toxicity.train(toxicity.with_labels(docs, labels)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word runs, and all others."""
+    use_small_batches(spark)
     return near_duplicates.keep_one_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 35 words or more that occur more than once."""
+    use_small_batches(spark)
     done = passages.remove_repeats(docs)
     cut = F.col("result.n_removed") > 0
     document = (F.col("document").withField("text", F.when(cut, F.col("result.kept")).otherwise(F.col("document.text")))
@@ -37,11 +40,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ``benchmark``."""
+    use_small_batches(spark)
     return decontamination.remove_leaked(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, in place of its text."""
+    use_small_batches(spark)
     return bpe.encode_documents(docs, read_tokenizer(bpe.TOKENIZER)).drop("text", "n_chars")
 
 

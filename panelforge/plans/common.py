@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.enrich import bounded_broadcast
 from ..operators.hierarchy import _asc_nulls_first, _desc_nulls_last, _pick
 
-# The top-category lookup has one row per (month, URL pattern): it grows with
-# the number of sites, not with traffic.  Up to this many rows it is
-# broadcast to the fact scans (a few hundred MB at most); beyond it the join
-# falls back to a sort-merge join with skew splitting.
-TOP_CATEGORY_BROADCAST_ROWS = 5_000_000
-
 
 def day_months(calendar: DataFrame, with_day: bool = False) -> DataFrame:
     """Distinct (time_id, month_num[, calendar_day]) of the calendar.
@@ -49,9 +42,6 @@ def with_top_category(facts: DataFrame, hierarchy: DataFrame, month: str = "mont
     """Facts with ``top_category`` of their month and pattern (NULL if unmapped)."""
     look = top_category_lookup(hierarchy).withColumnRenamed("month_id", "__map_month") \
         .withColumnRenamed("pattern_id", "__map_pattern")
-    # the lookup has at most one row per hierarchy row, so a count of the raw
-    # hierarchy scan usually proves the bound without computing the lookup
-    look = bounded_broadcast(look, TOP_CATEGORY_BROADCAST_ROWS, bound_by=hierarchy)
     joined = facts.join(look, (facts[month] == look["__map_month"])
                         & (facts["pattern_id"] == look["__map_pattern"]), "left")
     return joined.drop("__map_month", "__map_pattern")

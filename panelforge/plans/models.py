@@ -95,10 +95,9 @@ def gender_labels(person_demos: DataFrame) -> DataFrame:
     """(person_id, month, label) where the month's rows carry exactly one of Male/Female."""
     d = person_demos.select("person_id", month_text_to_int("month_id").alias("month_num"), "gender") \
         .where(F.col("person_id").isNotNull() & F.col("month_num").isNotNull())
-    g = d.groupBy("person_id", "month_num").agg(
-        F.countDistinct("gender").alias("k"), F.min("gender").alias("gender"),
-        F.count(F.when(~F.col("gender").isin("Male", "Female") | F.col("gender").isNull(), 1)).alias("other"))
-    return g.where((F.col("k") == 1) & (F.col("other") == 0)).select(
+    g = d.where(F.col("gender").isin("Male", "Female")).groupBy("person_id", "month_num").agg(
+        F.min("gender").alias("gender"), F.max("gender").alias("last"))
+    return g.where(F.col("gender") == F.col("last")).select(
         "person_id", "month_num", (F.col("gender") == "Female").cast("double").alias("label"))
 
 
@@ -175,7 +174,8 @@ def daily_visit_forecast(spark: SparkSession, root: str, horizon: int = 7) -> Da
     """
     t = Tables(spark, root)
     v = with_month(t.desktop_visits.select("time_id", "pattern_id"), t.day_calendar, with_day=True)
-    v = with_top_category(v, t.site_hierarchy)
+    # In a struct, so that visits without a category form a group that joins like any other.
+    v = with_top_category(v, t.site_hierarchy).withColumn("top_category", F.struct("top_category"))
     daily = v.groupBy("top_category", "calendar_day").agg(F.count(F.lit(1)).alias("visits"))
     span = daily.groupBy("top_category").agg(F.min("calendar_day").alias("d0"), F.max("calendar_day").alias("d1"))
     last_day = daily.agg(F.max("calendar_day").alias("last")).first()["last"]
@@ -201,4 +201,4 @@ def daily_visit_forecast(spark: SparkSession, root: str, horizon: int = 7) -> Da
     out = future.withColumn("dow", F.dayofweek("forecast_day")).join(dow, ["top_category", "dow"], "left")
     x = F.datediff("forecast_day", "d0").cast("double")
     pred = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * x + F.coalesce("effect", F.lit(0.0)))
-    return out.select("top_category", "forecast_day", pred.alias("visits_forecast"))
+    return out.select("top_category.top_category", "forecast_day", pred.alias("visits_forecast"))

@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import lower_domain
-from ..operators.enrich import bounded_broadcast
 from ..operators.ranking import top_k_per_group
 
-# Distinct (machine, domain) pairs of clicks broadcast to the visit scan when
-# at most this many; otherwise the semi-join is a shuffle join.
-CLICK_KEY_BROADCAST_ROWS = 5_000_000
-
 
 def normalize_phrase(col: str) -> F.Column:
     """Trimmed, lower-cased, inner white-space runs collapsed to one space."""
@@ -96,9 +91,7 @@ def search_to_visit_attribution(clicks: DataFrame, visits: DataFrame, window_sec
         F.floor(F.col("click_ss2k") / window_seconds),
         F.floor(F.col("click_ss2k") / window_seconds) + 1)).alias("bucket"),
         lower_domain("dest_domain").alias("domain"))
-    click_keys = bounded_broadcast(
-        probes.select(F.col("machine_id").alias("v_machine"), F.col("domain").alias("v_domain")).distinct(),
-        CLICK_KEY_BROADCAST_ROWS)
+    click_keys = probes.select(F.col("machine_id").alias("v_machine"), F.col("domain").alias("v_domain")).distinct()
     v = (visits.where(F.col("machine_id").isNotNull() & F.col("ss2k").isNotNull()
                       & F.col("domain_name").isNotNull())
          .select(F.col("machine_id").alias("v_machine"), lower_domain("domain_name").alias("v_domain"),

@@ -46,7 +46,7 @@ def csv_options(spec: FeedSpec) -> dict[str, str]:
     backslash escapes, empty fields as NULL."""
     opts = {
         "sep": "\t", "header": "false", "quote": '"', "escape": "\\",
-        "multiLine": str(spec.multiline).lower(), "mode": "PERMISSIVE",
+        "multiLine": str(spec.multiline).lower(), "mode": "PERMISSIVE", "timeZone": "UTC",
         "nullValue": spec.null_token or "",
     }
     if spec.quarantine:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -83,7 +84,9 @@ def committed(df: DataFrame, target: str) -> DataFrame:
     spark = df.sparkSession
     try:
         marks = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/{COMMITS}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         marks = spark.createDataFrame([], COMMIT_SCHEMA)
     latest = marks.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
     return df.join(latest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")

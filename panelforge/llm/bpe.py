@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .stages import use_small_batches
 from .token_counts import read_tokenizer
 from .words import list_array, ranges, text_slices
 
@@ -261,6 +262,7 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
     Returns ``doc_id``, ``n_tokens`` and the SHA-256 digests ``ids_sha256`` (of
     the decimal ids joined by spaces) and ``decoded_sha256`` (of the decoded text).
     """
+    use_small_batches(spark)
     vocabulary = read_tokenizer(TOKENIZER, tokenizer_dir)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return encode_documents(documents, vocabulary).select(

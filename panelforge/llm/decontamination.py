@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .stages import use_small_batches
 from .words import ALPHANUMERIC, gram_hashes, list_array, ranges, run_starts, split_words
 
 SPAN = 10
@@ -188,6 +189,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256``
     (of the sorted ids of the items found, joined by commas) and ``contaminated``.
     """
+    use_small_batches(spark)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     leaks = find_leaks(documents, spark.read.parquet(f"{root}/benchmark.parquet"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))

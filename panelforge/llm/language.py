@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .convnet import ConvNet, cut_windows
+from .stages import use_small_batches
 from .words import text_slices
 
 WINDOW = 240  # bytes
@@ -108,6 +109,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     Returns ``doc_id``, ``held_out`` (not learnt from), ``lang_pred`` and
     ``score``.  Documents without an id are neither learnt from nor held out.
     """
+    use_small_batches(spark)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     predict = predictor(*train(documents.where(fold != 1)))

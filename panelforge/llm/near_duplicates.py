@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .stages import store
+from .stages import store, use_small_batches
 from .words import ALPHANUMERIC, gram_hashes, list_array, mix, run_starts, split_words
 
 GRAM = 5
@@ -266,6 +266,7 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     Returns, for each document, ``doc_id``, ``class_id`` (the least doc_id of its
     group; its own if it is alone) and ``n_links`` (the similar documents).
     """
+    use_small_batches(spark)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     rows = documents.select("doc_id", F.xxhash64("text").alias("code")).join(
         store(similar_texts(documents), "groups"), "code", "left")

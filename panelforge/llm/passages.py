@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .stages import store
+from .stages import store, use_small_batches
 from .words import NON_SPACE, gram_hashes, list_array, mix, ranges, run_starts, span_hashes, split_words
 
 WINDOW = 35
@@ -231,6 +231,7 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, the
     SHA-256 digest of the words left, joined by one space.
     """
+    use_small_batches(spark)
     done = remove_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("result.kept", r"[ \t\n\x0B\f\r]+", " "))
     return done.select("document.doc_id", "result.n_words", "result.n_removed", F.sha2(words, 256).alias("kept_sha256"))

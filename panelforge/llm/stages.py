@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import materialize
 
 
+# Rows and bytes that one batch handed to Python holds; a longer text is a batch of its own.
+BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
+
+
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python 1,000 at a time, as a default batch of 10,000 rows takes ten times the memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """Hand texts to Python in batches bounded by rows and bytes, so that a task's memory doesn't follow their length."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def store(step: DataFrame, label: str) -> DataFrame:

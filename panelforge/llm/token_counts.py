@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .stages import use_small_batches
 from .words import text_slices
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -116,6 +117,7 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``
     (more than :data:`TOKEN_LIMIT` tokens).
     """
+    use_small_batches(spark)
     count = token_counter(read_tokenizer(TOKENIZER, tokenizer_dir))
     documents = spark.read.parquet(f"{root}/documents.parquet")
     return documents.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .convnet import BATCH, ConvNet, cut_windows
 from .language import sample_per_label, softmax
+from .stages import use_small_batches
 from .words import ALPHANUMERIC, list_array, split_words
 
 WINDOW = 120  # words
@@ -177,6 +178,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     Returns ``doc_id``, ``held_out`` (not learnt from), ``score`` and
     ``predicted``.  Documents without an id are neither learnt from nor held out.
     """
+    use_small_batches(spark)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     labelled = with_labels(documents, spark.read.parquet(f"{root}/labels.parquet")).where(fold != 0)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Odd multipliers of the polynomial hashes; arithmetic wraps at 64 bits.
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -48,11 +48,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return stars.unionByName(roots.unionByName(alone.join(stars, "vertex", "left_anti")).distinct())
 
 
-# Up to this many nodes the rank vector is broadcast to the edge partitions
-# each iteration (about 16 bytes per node); beyond it the joins shuffle.
-PAGERANK_BROADCAST_NODES = 2_000_000
-
-
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              cut_every: int = 20) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
@@ -63,29 +58,35 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     is the normalised solution of y = (1 - d) / N + d * P'y, where P' simply
     ignores nodes without out-edges; iterating y reads the previous vector
     once per step, so no global sum is needed until the final normalisation.
-    The iteration contracts by d in L1 norm; the loop runs enough iterations
-    for an error below ``tol`` after normalisation (the sum of y is at least
-    1 - d).  The vector is written out every ``cut_every`` iterations to cut
-    the lineage.  Returns (node, rank).
+    The iteration contracts by d in L1 norm, so the distance to the solution
+    follows from how far the vector still moves.  It is written out every
+    ``cut_every`` iterations, which cuts the lineage, and the loop ends there
+    once the error is below ``tol`` after normalisation (the sum of y is at
+    least 1 - d).  Returns (node, rank).
     """
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    iterations = max(1, math.ceil(math.log(tol * (1 - damping) / 4.0) / math.log(damping)))
+    allowed = tol * (1 - damping) / 4.0
+    iterations = max(1, math.ceil(math.log(allowed) / math.log(damping)))
+    shrinks = damping ** cut_every
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = _checkpoint(edges.join(out, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
     base = _checkpoint(nodes.select("node").distinct())
-    small = n <= PAGERANK_BROADCAST_NODES
-    hint = F.broadcast if small else (lambda df: df)
-    y = base.withColumn("y", F.lit(1.0 / n))
+    last = y = base.withColumn("y", F.lit(1.0 / n))
     for i in range(1, iterations + 1):
-        contrib = (norm.join(hint(y.select(F.col("node").alias("src"), "y")), "src")
+        contrib = (norm.join(y.select(F.col("node").alias("src"), "y"), "src")
                    .groupBy("dst").agg(F.sum(F.col("y") * F.col("p")).alias("c")))
-        y = base.join(hint(contrib.withColumnRenamed("dst", "node")), "node", "left").select(
+        y = base.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", ((1 - damping) / n + damping * F.coalesce("c", F.lit(0.0))).alias("y"))
         if i % cut_every == 0 or i == iterations:
             y = _checkpoint(y)
+            moved = y.join(last.select("node", F.col("y").alias("before")), "node").agg(
+                F.sum(F.abs(F.col("y") - F.col("before")))).first()[0] or 0.0
+            if moved * shrinks / (1 - shrinks) <= allowed:
+                break
+            last = y
     total = y.agg(F.sum("y").alias("total")).withColumn("__one", F.lit(1))
     return (y.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
             .select("node", (F.col("y") / F.col("total")).alias("rank")))

@@ -351,36 +351,31 @@ def sample_panel_machines(spark: SparkSession, root: str, fraction: float = 0.1,
 def sessionize_desktop_visits(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Cut each machine's visits into sessions split by more than ``gap_seconds`` idle.
 
-    A visit starts a session when the previous visit of its machine is more
-    than ``gap_seconds`` earlier.  Visits are first cut into per-machine
-    hourly blocks so that a machine with a very large share of the traffic is
-    ordered by many tasks: within a block the previous visit comes from a
-    window over the block, across blocks from the previous block's last
-    visit (a small aggregate).  Session numbers are then a running count of
-    starts, offset per block by the starts of earlier blocks.
+    Visits are first cut into per-machine hourly blocks, so that a machine with
+    a very large share of the traffic is ordered by many tasks.  One pass over
+    the visits splits each block at its idle gaps and stores a row for each
+    part and domain.  Whether a block carries on the session before it then
+    follows from the first and last visit of each block alone.
     """
     t = Tables(spark, root)
-    v = t.desktop_visits.select("machine_id", "ss2k", "domain_name").where(
-        F.col("machine_id").isNotNull() & F.col("ss2k").isNotNull())
-    v = v.withColumn("block", F.floor(F.col("ss2k") / 3600))
-    blocks = v.groupBy("machine_id", "block").agg(F.min("ss2k").alias("bmin"), F.max("ss2k").alias("bmax"))
-    prev_block = Window.partitionBy("machine_id").orderBy("block")
-    blocks = blocks.withColumn("prev_bmax", F.lag("bmax").over(prev_block))
+    v = t.desktop_visits.where(F.col("machine_id").isNotNull() & F.col("ss2k").isNotNull()).select(
+        "machine_id", "ss2k", F.floor(F.col("ss2k") / 3600).alias("block"), lower_domain("domain_name").alias("domain"))
     in_block = Window.partitionBy("machine_id", "block").orderBy("ss2k")
-    v = v.join(blocks.select("machine_id", "block", "prev_bmax"), ["machine_id", "block"])
-    prev = F.coalesce(F.lag("ss2k").over(in_block), F.col("prev_bmax"))
-    v = v.withColumn("start", F.when(prev.isNull() | (F.col("ss2k") - prev > gap_seconds), 1).otherwise(0))
-    v = v.withColumn("n_in_block", F.sum("start").over(
-        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_block = v.groupBy("machine_id", "block").agg(F.sum("start").alias("starts"))
-    before = per_block.withColumn("offset", F.coalesce(F.sum("starts").over(
-        prev_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    v = v.join(before.select("machine_id", "block", "offset"), ["machine_id", "block"])
-    v = v.withColumn("session_no", F.col("offset") + F.col("n_in_block"))
-    return v.groupBy("machine_id", "session_no").agg(
-        F.min("ss2k").alias("session_start"), F.max("ss2k").alias("session_end"),
-        F.count(F.lit(1)).alias("visits"),
-        F.countDistinct(lower_domain("domain_name")).alias("domains")).drop("session_no")
+    idle = F.col("ss2k") - F.lag("ss2k").over(in_block) > gap_seconds
+    v = v.withColumn("gap", F.when(idle, 1).otherwise(0)).withColumn("part", F.sum("gap").over(in_block))
+    parts = materialize(v.groupBy("machine_id", "block", "part", "domain").agg(
+        F.min("ss2k").alias("first"), F.max("ss2k").alias("last"), F.count(F.lit(1)).alias("visits")), "sessions")
+
+    by_machine = Window.partitionBy("machine_id").orderBy("block")
+    blocks = parts.groupBy("machine_id", "block").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("part").alias("gaps"))
+    carries_on = F.col("first") - F.lag("last").over(by_machine) <= gap_seconds
+    blocks = blocks.withColumn("opens", F.when(carries_on, 0).otherwise(1)).select(
+        "machine_id", "block", (F.sum(F.col("opens") + F.col("gaps")).over(by_machine) - F.col("gaps")).alias("before"))
+    return parts.join(blocks, ["machine_id", "block"]).groupBy(
+        "machine_id", (F.col("before") + F.col("part")).alias("session_no")).agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("visits").alias("visits"), F.countDistinct("domain").alias("domains")).drop("session_no")
 
 
 def weekly_reach_frequency(spark: SparkSession, root: str) -> DataFrame:

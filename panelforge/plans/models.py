@@ -1,59 +1,56 @@
 """Modelling jobs: panel weighting, a gender classifier, audience segments and
 a short-term visit forecast.
 
-Feature building and scoring are DataFrame jobs; models come from Spark ML.
-Raking works on the (age, region) cell counts, which Spark aggregates; the
-cells (at most bands x regions rows) are solved on the driver and the
-weights are broadcast back to the persons.
+Feature building, fitting and scoring are DataFrame jobs; models come from Spark ML.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import lower_domain
+from ..session import materialize
 from ..sources.tables import Tables
 from .common import month_text_to_int, with_month, with_top_category
 
-# Refuse to rake more cells than this on the driver.
-MAX_RAKING_CELLS = 100_000
+def rake(cells: DataFrame, tol: float = 1e-9, rounds: int = 5) -> DataFrame:
+    """Add the ``weight`` of a person in each cell (``age``, ``region``, ``n`` persons).
 
-
-def rake_cells(cells: list[tuple[str, str, int]], tol: float = 1e-9,
-               max_iterations: int = 10_000) -> dict[tuple[str, str], float]:
-    """Iterative proportional fitting of per-person weights on (age, region) cells.
-
-    Targets give every age band, and every region, an equal share of the
-    population.  Returns the weight of a person in each cell.
+    Iterative proportional fitting: a weight is a factor of the age band times
+    one of the region, which are set in turns so that every age band, and then
+    every region, gets an equal share of the population.  The factors are
+    stored every ``rounds`` rounds.  The fit ends when all totals are within
+    ``tol`` of their targets or come no closer, be it for rounding or because
+    no weights meet them all.
     """
-    total = sum(n for _, _, n in cells)
-    ages = sorted({a for a, _, _ in cells})
-    regions = sorted({r for _, r, _ in cells})
-    age_target = total / len(ages)
-    region_target = total / len(regions)
-    w = {(a, r): 1.0 for a, r, _ in cells}
-    count = {(a, r): n for a, r, n in cells}
-    for _ in range(max_iterations):
-        for a in ages:
-            s = sum(w[k] * count[k] for k in w if k[0] == a)
-            for k in w:
-                if k[0] == a:
-                    w[k] *= age_target / s
-        for r in regions:
-            s = sum(w[k] * count[k] for k in w if k[1] == r)
-            for k in w:
-                if k[1] == r:
-                    w[k] *= region_target / s
-        age_err = max(abs(sum(w[k] * count[k] for k in w if k[0] == a) - age_target) for a in ages)
-        reg_err = max(abs(sum(w[k] * count[k] for k in w if k[1] == r) - region_target) for r in regions)
-        if age_err <= tol and reg_err <= tol:
-            return w
-    raise RuntimeError("raking did not converge")
+    total = cells.agg(F.sum("n").alias("persons"), F.countDistinct("age").alias("ages"),
+                      F.countDistinct("region").alias("regions")).first()
+    if not total["persons"]:
+        return cells.withColumn("weight", F.lit(None).cast("double"))
+    share = {"age": total["persons"] / total["ages"], "region": total["persons"] / total["regions"]}
+
+    def factors(side: str, other: str, given: DataFrame) -> DataFrame:
+        return cells.join(given, other).groupBy(side).agg(
+            (F.lit(share[side]) / F.sum(F.col("n") * F.col(f"{other}_factor"))).alias(f"{side}_factor"))
+
+    regions = cells.select("region").distinct().withColumn("region_factor", F.lit(1.0))
+    before = float("inf")
+    while True:
+        for _ in range(rounds):
+            regions = factors("region", "age", factors("age", "region", regions))
+        regions = materialize(regions, "raking")
+        fitted = cells.join(factors("age", "region", regions), "age").join(regions, "region").withColumn(
+            "weight", F.col("age_factor") * F.col("region_factor"))
+        off = fitted.groupBy("region").agg(F.abs(F.sum(F.col("n") * F.col("weight")) - share["region"]).alias("off"))
+        error = off.agg(F.max("off")).first()[0]
+        if error <= tol or error >= before:
+            return fitted.select("age", "region", "n", "weight")
+        before = error
 
 
 def panel_weight_raking(spark: SparkSession, root: str, month: int = 291) -> DataFrame:
@@ -63,16 +60,8 @@ def panel_weight_raking(spark: SparkSession, root: str, month: int = 291) -> Dat
                                     & (month_text_to_int("month_id") == month))
                .groupBy("person_id").agg(F.min("age").alias("age"), F.min("region").alias("region"))
                .where(F.col("age").isNotNull() & F.col("region").isNotNull()))
-    cells = persons.groupBy("age", "region").agg(F.count(F.lit(1)).alias("n")) \
-        .limit(MAX_RAKING_CELLS + 1).collect()
-    if len(cells) > MAX_RAKING_CELLS:
-        raise ValueError("too many (age, region) cells to rake")
-    if not cells:
-        return spark.createDataFrame([], "person_id bigint, age string, region string, weight double")
-    w = rake_cells([(r["age"], r["region"], r["n"]) for r in cells])
-    weights = spark.createDataFrame([(a, r, v) for (a, r), v in w.items()],
-                                    "age string, region string, weight double")
-    return persons.join(F.broadcast(weights), ["age", "region"]).select("person_id", "age", "region", "weight")
+    cells = materialize(persons.groupBy("age", "region").agg(F.count(F.lit(1)).alias("n")), "cells")
+    return persons.join(rake(cells), ["age", "region"]).select("person_id", "age", "region", "weight")
 
 
 def person_month_sites(visits: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -110,16 +99,16 @@ def gender_from_browsing_classifier(spark: SparkSession, root: str, train_months
     at least ``min_visits`` visits in ``score_month``.
     """
     t = Tables(spark, root)
-    sites = person_month_sites(t.desktop_visits, t.day_calendar)
+    sites = materialize(person_month_sites(t.desktop_visits, t.day_calendar), "sites")
     train = sites.where(F.col("month_num").isin(*train_months)).join(
         gender_labels(t.person_demos), ["person_id", "month_num"])
     score = sites.where((F.col("month_num") == score_month) & (F.col("visits") >= min_visits))
-    cv = CountVectorizer(inputCol="domains", outputCol="tf", minDF=2.0).fit(train)
-    idf = IDF(inputCol="tf", outputCol="tfidf").fit(cv.transform(train))
+    hashed = HashingTF(inputCol="domains", outputCol="tf")
+    idf = IDF(inputCol="tf", outputCol="tfidf").fit(hashed.transform(train))
     norm = Normalizer(inputCol="tfidf", outputCol="features")
 
     def features(df: DataFrame) -> DataFrame:
-        return norm.transform(idf.transform(cv.transform(df)))
+        return norm.transform(idf.transform(hashed.transform(df)))
 
     model = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01,
                                maxIter=200).fit(features(train))

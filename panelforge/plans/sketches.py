@@ -65,17 +65,16 @@ def approx_heavy_hitter_domains(spark: SparkSession, root: str, share: float = 0
     Counting is one map-side-combined aggregation keyed on (month, domain), so
     a very hot domain is pre-counted in every task before the shuffle.  The
     counts are exact, which meets any error bound an estimate would; the
-    month totals come from the (small) per-domain result.
+    month totals come from the stored per-domain counts, visits without a
+    domain included.
     """
     t = Tables(spark, root)
     v = with_month(t.desktop_visits.select("time_id", "domain_name"), t.day_calendar)
-    total = v.groupBy("month_num").agg(F.count(F.lit(1)).alias("__n"))
-    counts = (v.select("month_num", lower_domain("domain_name").alias("domain"))
-              .where(F.col("domain").isNotNull())
-              .groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("visits_estimate")))
-    out = counts.join(F.broadcast(total), "month_num")
-    return out.where(F.col("visits_estimate") >= share * F.col("__n")).select(
-        "month_num", "domain", "visits_estimate")
+    counts = materialize(v.groupBy("month_num", lower_domain("domain_name").alias("domain"))
+                         .agg(F.count(F.lit(1)).alias("visits_estimate")))
+    total = counts.groupBy("month_num").agg(F.sum("visits_estimate").alias("total"))
+    return counts.where(F.col("domain").isNotNull()).join(total, "month_num").where(
+        F.col("visits_estimate") >= share * F.col("total")).select("month_num", "domain", "visits_estimate")
 
 
 def site_similarity_minhash(spark: SparkSession, root: str, threshold: float = 0.5,

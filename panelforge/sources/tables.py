@@ -17,40 +17,11 @@ FEED_TABLES = (
 )
 
 
-# Fact tables, whose scans are spread when they would run as too few tasks.
-FACT_TABLES = ("desktop_visits", "mobile_visits", "desktop_day_sessions", "mobile_day_sessions")
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-# Only scans with fewer splits than this are ever spread: at 128 MB per split
-# that bounds the extra shuffle to inputs of about 8 GB.
-MAX_SPREAD_SPLITS = 64
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has very
-    few splits (one or two large files or row groups).
-
-    Only inputs scanning as fewer than ``MAX_SPREAD_SPLITS`` tasks are
-    spread, so a large table, which already scans as many tasks, is never
-    reshuffled; this only keeps the cores busy when a small input arrives as
-    a few unsplittable chunks.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= min(target, MAX_SPREAD_SPLITS):
-        return df
-    return df.repartition(target)
-
-
-def read_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read fact table ``name``, spread over the cores if it scans too narrowly."""
-    return spread_if_narrow(read_table(spark, root, name))
-
-
 class Tables:
     """Lazy, named access to the tables under one root folder."""
 
@@ -64,6 +35,4 @@ class Tables:
         return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in FACT_TABLES:
-            return read_fact(self.spark, self.root, name)
         return read_table(self.spark, self.root, name)

@@ -9,8 +9,9 @@ files or bytes per micro-batch.
 Each micro-batch is written by ``foreachBatch``, which is at-least-once: a
 batch interrupted after writing part of its output is replayed with the same
 files on restart.  Both outputs (good rows and quarantine) are therefore
-appended under partitions of the batch id and a unique, time-ordered attempt
-id, and a commit marker is written once both are complete.  Readers keep,
+appended under partitions of the batch (its query's lasting id and its number)
+and a unique, time-ordered attempt id, and a commit marker is written once both
+are complete.  Several loads, each with its own checkpoint, can share a table.  Readers keep,
 per batch, only the latest committed attempt (:func:`read_bronze`), so a
 replay neither loses nor repeats rows, and nothing is ever deleted.
 """
@@ -18,6 +19,7 @@ replay neither loses nor repeats rows, and nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -34,15 +36,18 @@ from ..sources.scan import (CORRUPT, MALFORMED, RAW, RunInfo, bronze_columns, co
 BATCH_COLUMN = "ingest_batch"
 ATTEMPT_COLUMN = "ingest_attempt"
 COMMITS = "_committed"
-COMMIT_SCHEMA = StructType([StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())])
+COMMIT_SCHEMA = StructType([StructField(BATCH_COLUMN, StringType()), StructField(ATTEMPT_COLUMN, StringType())])
 QUARANTINE_SCHEMA = StructType([
     StructField("file_path", StringType()), StructField("line_no", IntegerType()),
-    StructField("raw_record", StringType()), StructField(BATCH_COLUMN, LongType()),
+    StructField("raw_record", StringType()), StructField(BATCH_COLUMN, StringType()),
     StructField(ATTEMPT_COLUMN, StringType()),
 ])
 # Files older than this relative to the newest seen file would be forgotten
 # by the file log; keep it long so a rewritten old file is never reloaded.
 DEFAULT_MAX_FILE_AGE = "36500d"
+# Bytes of files in a micro-batch unless the caller says otherwise: a first load
+# of a long history is cut into batches that the executors' disks can hold.
+DEFAULT_BATCH_BYTES = 64 << 30
 
 
 @dataclass
@@ -75,7 +80,7 @@ def bronze_schema(spec: FeedSpec) -> StructType:
         else:
             t = StringType()
         fields.append(StructField(name, t))
-    fields += [StructField(BATCH_COLUMN, LongType()), StructField(ATTEMPT_COLUMN, StringType())]
+    fields += [StructField(BATCH_COLUMN, StringType()), StructField(ATTEMPT_COLUMN, StringType())]
     return StructType(fields)
 
 
@@ -150,14 +155,15 @@ def new_attempt() -> str:
 
 
 def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, target: str,
-                quarantine: str | None, batch_id: int, run: RunInfo, between_writes=None) -> None:
+                quarantine: str | None, query_id: str, batch_id: int, run: RunInfo,
+                between_writes=None) -> None:
     """Append one batch attempt's outputs, then mark the attempt committed.
 
     An earlier, interrupted attempt of the same batch keeps its files but is
     never read, because readers take the latest committed attempt.
     """
-    attempt = new_attempt()
-    tag = {BATCH_COLUMN: F.lit(batch_id).cast("bigint"), ATTEMPT_COLUMN: F.lit(attempt)}
+    number, attempt = f"{query_id}-{batch_id}", new_attempt()
+    tag = {BATCH_COLUMN: F.lit(number), ATTEMPT_COLUMN: F.lit(attempt)}
     rows = conform_feed(good, spec, run).withColumns(tag)
     parts = [*spec.partition_by, BATCH_COLUMN, ATTEMPT_COLUMN]
     rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(target)
@@ -165,7 +171,7 @@ def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, target:
         between_writes(batch_id)
     if bad is not None and quarantine:
         bad.withColumns(tag).write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(quarantine)
-    good.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA) \
+    good.sparkSession.createDataFrame([(number, attempt)], COMMIT_SCHEMA) \
         .coalesce(1).write.mode("append").json(f"{target}/{COMMITS}")
 
 
@@ -177,8 +183,8 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
     """Load the feed files under ``source`` not loaded before into ``target``.
 
     Runs until every available file is processed, in micro-batches of at
-    most ``max_files`` files or about ``max_bytes`` bytes (not both), and
-    returns one :class:`BatchStats` per micro-batch.  ``between_writes`` (if
+    most ``max_files`` files or about ``max_bytes`` bytes (not both; without
+    either, :data:`DEFAULT_BATCH_BYTES`), and returns one :class:`BatchStats` per micro-batch.  ``between_writes`` (if
     given) is called with the batch id after the table write and before the
     quarantine write; an exception there stops the run mid-batch.
     """
@@ -188,20 +194,21 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
     reader = spark.readStream.option("maxFileAge", max_file_age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", int(max_bytes))
+    else:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes or DEFAULT_BATCH_BYTES))
     if spec.line_records:
         stream = text_source(reader, spec, source, skip_bad_files)
     else:
         stream = csv_source(reader, spec, source, skip_bad_files)
     stats: list[BatchStats] = []
+    query_id: Future[str] = Future()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good, bad = parse_batch(batch, spec)
             files = batch.select("_metadata.file_path").distinct().count()
-            write_batch(good, bad, spec, target, quarantine, batch_id, run, between_writes)
+            write_batch(good, bad, spec, target, quarantine, query_id.result(), batch_id, run, between_writes)
             n_good = good.count()
             n_bad = bad.count() if bad is not None else 0
             stats.append(BatchStats(batch_id, files, n_good, n_bad))
@@ -210,6 +217,7 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
+    query_id.set_result(str(query.id))  # kept in the checkpoint, so a restart has the same
     query.awaitTermination()
     return stats
 

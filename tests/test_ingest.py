@@ -80,3 +80,13 @@ def test_load_log_counts_rows_per_file(spark, scratch):
     load(spark, scratch)
     log = ingest_log(read_bronze(spark, SPEC, f"{scratch}/bronze"))
     assert sorted(r["ingested_record_count"] for r in log.collect()) == [1, 2]
+
+
+def test_loads_with_checkpoints_of_their_own_share_a_table(spark, scratch):
+    put(f"{scratch}/one", "US/2024/01/8766/a.csv.gz", [line(1), "bad line"])
+    put(f"{scratch}/two", "US/2024/01/8766/b.csv.gz", [line(2)])
+    for name in ("one", "two"):
+        ingest(spark, SPEC, f"{scratch}/{name}", f"{scratch}/bronze", f"{scratch}/ck-{name}", quarantine=f"{scratch}/q")
+    bronze = read_bronze(spark, SPEC, f"{scratch}/bronze")
+    assert sorted(r["machine_id"] for r in bronze.collect()) == [1, 2]
+    assert read_quarantine(spark, f"{scratch}/q", f"{scratch}/bronze").count() == 1

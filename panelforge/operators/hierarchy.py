@@ -28,8 +28,6 @@ BOTTOM_PICKS = {"bottom_category": "category", "bottom_subcategory": "subcategor
 # Media flags, as delivered (capitalised) and as output (lower case).
 MEDIA_FLAGS = ("Magazine", "Streaming_Video", "Blog", "Streaming_Audio",
                "Cable_Broadcast_TV", "Radio", "Newspaper")
-# Above this many distinct level names the pivot is refused.
-MAX_LEVELS = 1000
 
 
 def _asc_nulls_first(c: Column) -> list[Column]:
@@ -75,16 +73,12 @@ def hierarchy_picks(hierarchy: DataFrame, keys: Sequence[str] = ("pattern_id",),
     return hierarchy.groupBy(*keys).agg(*aggs)
 
 
-def level_names(hierarchy: DataFrame, name: str = "level_name", level: str = "level_id",
-                max_levels: int = MAX_LEVELS) -> list[str | None]:
+def level_names(hierarchy: DataFrame, name: str = "level_name", level: str = "level_id") -> list[str | None]:
     """Distinct level names, ordered by their shallowest level, NULL name last.
 
-    Collects one row per distinct name, refusing more than ``max_levels``.
+    Each becomes a column of the map, so they are few by nature.
     """
-    rows = (hierarchy.groupBy(name).agg(F.min(level).alias("lvl"))
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct values of {name}")
+    rows = hierarchy.groupBy(name).agg(F.min(level).alias("lvl")).collect()
     rows.sort(key=lambda r: (r[name] is None, r["lvl"] is None, r["lvl"] or 0, r[name] or ""))
     return [r[name] for r in rows]
 

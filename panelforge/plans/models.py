@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,50 +19,77 @@ from ..session import materialize
 from ..sources.tables import Tables
 from .common import month_text_to_int, with_month, with_top_category
 
+
 def rake(cells: DataFrame, tol: float = 1e-9, rounds: int = 5) -> DataFrame:
-    """Add the ``weight`` of a person in each cell (``age``, ``region``, ``n`` persons).
-
-    Iterative proportional fitting: a weight is a factor of the age band times
-    one of the region, which are set in turns so that every age band, and then
-    every region, gets an equal share of the population.  The factors are
-    stored every ``rounds`` rounds.  The fit ends when all totals are within
-    ``tol`` of their targets or come no closer, be it for rounding or because
-    no weights meet them all.
+    """Add the ``weight`` of a person in each cell (``month_num``, ``age``, ``region``, ``n`` persons).
+
+    Iterative proportional fitting, of all months at once: a weight is a factor
+    of the age band times one of the region, which are set in turns so that every
+    age band, and then every region, gets an equal share of the month's
+    population.  The factors are stored every ``rounds`` rounds.  A month is done
+    when all its totals are within ``tol`` of their targets or come no closer, be
+    it for rounding or because no weights meet them all.
     """
-    total = cells.agg(F.sum("n").alias("persons"), F.countDistinct("age").alias("ages"),
-                      F.countDistinct("region").alias("regions")).first()
-    if not total["persons"]:
-        return cells.withColumn("weight", F.lit(None).cast("double"))
-    share = {"age": total["persons"] / total["ages"], "region": total["persons"] / total["regions"]}
+    shares = cells.groupBy("month_num").agg(
+        (F.sum("n") / F.countDistinct("age")).alias("age_share"),
+        (F.sum("n") / F.countDistinct("region")).alias("region_share"))
+    cells = materialize(cells.join(shares, "month_num"), "cells")
 
     def factors(side: str, other: str, given: DataFrame) -> DataFrame:
-        return cells.join(given, other).groupBy(side).agg(
-            (F.lit(share[side]) / F.sum(F.col("n") * F.col(f"{other}_factor"))).alias(f"{side}_factor"))
+        return cells.join(given, ["month_num", other]).groupBy("month_num", side).agg(
+            (F.max(f"{side}_share") / F.sum(F.col("n") * F.col(f"{other}_factor"))).alias(f"{side}_factor"))
 
-    regions = cells.select("region").distinct().withColumn("region_factor", F.lit(1.0))
-    before = float("inf")
+    regions = cells.select("month_num", "region").distinct().withColumn("region_factor", F.lit(1.0))
+    errors, done = {}, set()
     while True:
         for _ in range(rounds):
             regions = factors("region", "age", factors("age", "region", regions))
         regions = materialize(regions, "raking")
-        fitted = cells.join(factors("age", "region", regions), "age").join(regions, "region").withColumn(
-            "weight", F.col("age_factor") * F.col("region_factor"))
-        off = fitted.groupBy("region").agg(F.abs(F.sum(F.col("n") * F.col("weight")) - share["region"]).alias("off"))
-        error = off.agg(F.max("off")).first()[0]
-        if error <= tol or error >= before:
-            return fitted.select("age", "region", "n", "weight")
-        before = error
+        fitted = (cells.join(factors("age", "region", regions), ["month_num", "age"]).join(regions, ["month_num", "region"])
+                  .withColumn("weight", F.col("age_factor") * F.col("region_factor")))
+        off = fitted.groupBy("month_num", "region").agg(
+            F.abs(F.sum(F.col("n") * F.col("weight")) - F.max("region_share")).alias("off"))
+        now = dict(off.groupBy("month_num").agg(F.max("off")).collect())
+        done |= {m for m, error in now.items() if error <= tol or error >= errors.get(m, float("inf"))}
+        if done >= set(now):
+            return fitted.select("month_num", "age", "region", "n", "weight")
+        errors = now
+
+
+def person_weights(person_demos: DataFrame) -> DataFrame:
+    """Raked weight of each person and month: ``month_num``, ``person_id``, ``age``, ``region``, ``weight``.
+
+    Of several rows, the least age band and region count; persons lacking either
+    have no weight.
+    """
+    persons = (person_demos.select(month_text_to_int("month_id").alias("month_num"), "person_id", "age", "region")
+               .where("month_num is not null and person_id is not null")
+               .groupBy("month_num", "person_id").agg(F.min("age").alias("age"), F.min("region").alias("region"))
+               .where("age is not null and region is not null"))
+    cells = persons.groupBy("month_num", "age", "region").agg(F.count("*").alias("n"))
+    return persons.join(rake(cells), ["month_num", "age", "region"]).select(
+        "month_num", "person_id", "age", "region", "weight")
 
 
 def panel_weight_raking(spark: SparkSession, root: str, month: int = 291) -> DataFrame:
     """Person weights whose weighted totals match equal age-band and region targets."""
+    demos = Tables(spark, root).person_demos.where(month_text_to_int("month_id") == month)
+    return person_weights(demos).select("person_id", "age", "region", "weight")
+
+
+def weighted_site_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Projected persons per month and URL pattern, by raked panel weights.
+
+    Each person counts once for a pattern and month, with that month's weight;
+    persons without a weight are left out.  Output: ``month_num``,
+    ``pattern_id``, ``panel_persons``, ``projected_persons``.
+    """
     t = Tables(spark, root)
-    persons = (t.person_demos.where(F.col("person_id").isNotNull()
-                                    & (month_text_to_int("month_id") == month))
-               .groupBy("person_id").agg(F.min("age").alias("age"), F.min("region").alias("region"))
-               .where(F.col("age").isNotNull() & F.col("region").isNotNull()))
-    cells = materialize(persons.groupBy("age", "region").agg(F.count(F.lit(1)).alias("n")), "cells")
-    return persons.join(rake(cells), ["age", "region"]).select("person_id", "age", "region", "weight")
+    months = t.day_calendar.groupBy("time_id").agg(F.min("month_num").alias("month_num"))
+    reached = (t.desktop_visits.select("time_id", "pattern_id", "person_id").where("person_id is not null")
+               .join(months, "time_id").select("month_num", "pattern_id", "person_id").distinct())
+    return reached.join(person_weights(t.person_demos), ["month_num", "person_id"]).groupBy("month_num", "pattern_id").agg(
+        F.count("*").alias("panel_persons"), F.sum("weight").alias("projected_persons"))
 
 
 def person_month_sites(visits: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -119,19 +147,20 @@ def gender_from_browsing_classifier(spark: SparkSession, root: str, train_months
 
 
 def machine_category_mix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Per (machine, month): visits and share of visits per top category (wide)."""
+    """Per (machine, month): ``visits`` and ``features``, the share of each top category; and the categories' names."""
     t = Tables(spark, root)
     v = with_month(t.desktop_visits.select("time_id", "machine_id", "pattern_id")
                    .where(F.col("machine_id").isNotNull()), t.day_calendar)
-    v = with_top_category(v, t.site_hierarchy).withColumn(
-        "category", F.coalesce("top_category", F.lit("(unmapped)")))
-    cats = [r[0] for r in v.select("category").distinct().orderBy("category").limit(1001).collect()]
-    if len(cats) > 1000:
-        raise ValueError("too many categories for a dense mix vector")
-    counts = v.groupBy("machine_id", "month_num").pivot("category", cats).count().fillna(0)
-    total = sum(F.col(f"`{c}`") for c in cats)
-    return counts.select("machine_id", "month_num", total.alias("visits"),
-                         *[(F.col(f"`{c}`") / total).alias(f"share_{i}") for i, c in enumerate(cats)]), cats
+    counts = materialize(
+        with_top_category(v, t.site_hierarchy).withColumn("category", F.coalesce("top_category", F.lit("(unmapped)")))
+        .groupBy("machine_id", "month_num", "category").agg(F.count("*").alias("n")), "category-mix")
+    names = StringIndexer(inputCol="category", outputCol="number", stringOrderType="alphabetAsc").fit(counts)
+    numbered = names.transform(counts)
+    single = OneHotEncoder(inputCol="number", outputCol="single", dropLast=False).fit(numbered).transform(numbered)
+    # The mean of unit vectors, weighted by visits, holds each category's share.
+    mix = single.groupBy("machine_id", "month_num").agg(
+        F.sum("n").alias("visits"), Summarizer.mean(F.col("single"), F.col("n").cast("double")).alias("features"))
+    return mix, names.labels
 
 
 def site_audience_clusters(spark: SparkSession, root: str, k: int = 6, seed: int = 1) -> DataFrame:
@@ -140,16 +169,11 @@ def site_audience_clusters(spark: SparkSession, root: str, k: int = 6, seed: int
     Output: machine_id, month_num, segment, visits and the segment's dominant
     category (largest centre share).
     """
-    mix, cats = machine_category_mix(spark, root)
-    share_cols = [c for c in mix.columns if c.startswith("share_")]
-    data = VectorAssembler(inputCols=share_cols, outputCol="features").transform(mix)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(data)
-    centres = model.clusterCenters()
-    dominant = spark.createDataFrame(
-        [(i, cats[int(max(range(len(c)), key=lambda j: c[j]))]) for i, c in enumerate(centres)],
-        "segment int, dominant_category string")
-    out = model.transform(data).select("machine_id", "month_num", F.col("segment").cast("int"), "visits")
-    return out.join(F.broadcast(dominant), "segment").select(
+    mix, names = machine_category_mix(spark, root)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(mix)
+    dominant = spark.createDataFrame([(i, names[int(c.argmax())]) for i, c in enumerate(model.clusterCenters())],
+                                     "segment int, dominant_category string")
+    return model.transform(mix).join(dominant, "segment").select(
         "machine_id", "month_num", "segment", "dominant_category", "visits")
 
 

@@ -29,10 +29,10 @@ def top_search_phrases_by_week(searches: DataFrame, k: int = 20) -> DataFrame:
 
 
 def _search_keys(searches: DataFrame) -> DataFrame:
-    """One row per non-NULL search id with its week and engine (any of its rows)."""
+    """One row per non-NULL search id with its week and engine (the least of its rows)."""
     return (searches.where(F.col("search_id").isNotNull())
-            .groupBy("search_id").agg(F.first("week_id", ignorenulls=True).alias("week_id"),
-                                      F.first(lower_domain("domain_name"), ignorenulls=True).alias("engine")))
+            .groupBy("search_id").agg(F.min("week_id").alias("week_id"),
+                                      F.min(lower_domain("domain_name")).alias("engine")))
 
 
 def search_click_through_rate(searches: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -70,24 +70,19 @@ def search_volume_by_engine_day(searches: DataFrame) -> DataFrame:
         F.countDistinct("search_id").alias("searches"), F.countDistinct("machine_id").alias("machines"))
 
 
-def search_to_visit_attribution(clicks: DataFrame, visits: DataFrame, window_seconds: int = 1800) -> DataFrame:
-    """Whether each result click was followed by a visit to the clicked domain.
+def visits_after_clicks(clicks: DataFrame, visits: DataFrame, window_seconds: int) -> DataFrame:
+    """``clicks`` with ``v_ss2k``, the time of each visit of the same machine to the clicked domain soon after.
 
-    A click is attributed when a desktop visit of the same machine to the
-    same domain (ignoring case) happens within ``window_seconds`` after it.
-    Visits are first reduced to the (machine, domain) pairs that have clicks
-    (a semi-join against the much smaller click keys), so the bulk of the
-    visit table is never shuffled.  The range condition is bucketed: both
-    sides are keyed on (machine, domain, time bucket of the window's length)
-    and a click probes its own bucket and the next one, so the join stays an
-    equi-join and a busy machine is spread over its buckets.
+    ``clicks`` has ``machine_id``, ``dest_domain`` and ``click_ss2k``; one that no
+    visit follows within ``window_seconds`` has a NULL ``v_ss2k``.  Visits are first
+    reduced to the (machine, domain) pairs that have clicks (a semi-join against
+    the much smaller click keys), so the bulk of the visit table is never
+    shuffled.  The range condition is bucketed: both sides are keyed on (machine,
+    domain, time bucket of the window's length) and a click probes its own bucket
+    and the next one, so the join stays an equi-join and a busy machine is spread
+    over its buckets.
     """
-    c = (clicks.where(F.col("click_id").isNotNull() & F.col("machine_id").isNotNull()
-                      & F.col("dest_domain").isNotNull() & F.col("ss2k").isNotNull())
-         .groupBy("click_id").agg(F.min_by(F.struct("machine_id", "dest_domain"), "ss2k").alias("k"),
-                                  F.min("ss2k").alias("click_ss2k"))
-         .select("click_id", "k.machine_id", "k.dest_domain", "click_ss2k"))
-    probes = c.select("*", F.explode(F.array(
+    probes = clicks.select("*", F.explode(F.array(
         F.floor(F.col("click_ss2k") / window_seconds),
         F.floor(F.col("click_ss2k") / window_seconds) + 1)).alias("bucket"),
         lower_domain("dest_domain").alias("domain"))
@@ -97,15 +92,48 @@ def search_to_visit_attribution(clicks: DataFrame, visits: DataFrame, window_sec
          .select(F.col("machine_id").alias("v_machine"), lower_domain("domain_name").alias("v_domain"),
                  F.col("ss2k").alias("v_ss2k"))
          .join(click_keys, ["v_machine", "v_domain"], "left_semi")
-         .withColumn("v_bucket", F.floor(F.col("v_ss2k") / window_seconds))
-         .groupBy("v_machine", "v_domain", "v_bucket", "v_ss2k").agg(F.lit(1).alias("__one"))
-         .drop("__one"))
+         .withColumn("v_bucket", F.floor(F.col("v_ss2k") / window_seconds)).distinct())
     j = probes.join(v, (probes["machine_id"] == v["v_machine"]) & (probes["domain"] == v["v_domain"])
                     & (probes["bucket"] == v["v_bucket"]) & (v["v_ss2k"] >= probes["click_ss2k"])
                     & (v["v_ss2k"] <= probes["click_ss2k"] + window_seconds), "left")
-    g = j.groupBy("click_id", "machine_id", "dest_domain", "click_ss2k").agg(
+    return j.select(*clicks.columns, "v_ss2k")
+
+
+def search_to_visit_attribution(clicks: DataFrame, visits: DataFrame, window_seconds: int = 1800) -> DataFrame:
+    """Whether each result click was followed by a visit to the clicked domain.
+
+    A click is attributed when a desktop visit of the same machine to the
+    same domain (ignoring case) happens within ``window_seconds`` after it.
+    """
+    c = (clicks.where(F.col("click_id").isNotNull() & F.col("machine_id").isNotNull()
+                      & F.col("dest_domain").isNotNull() & F.col("ss2k").isNotNull())
+         .groupBy("click_id").agg(F.min_by(F.struct("machine_id", "dest_domain"), "ss2k").alias("k"),
+                                  F.min("ss2k").alias("click_ss2k"))
+         .select("click_id", "k.machine_id", "k.dest_domain", "click_ss2k"))
+    g = visits_after_clicks(c, visits, window_seconds).groupBy("click_id", "machine_id", "dest_domain", "click_ss2k").agg(
         F.min("v_ss2k").alias("first_visit_ss2k"))
     return g.select("click_id", "machine_id", "dest_domain",
                     F.col("first_visit_ss2k").isNotNull().alias("attributed"),
                     "first_visit_ss2k",
                     (F.col("first_visit_ss2k") - F.col("click_ss2k")).alias("delay_seconds"))
+
+
+def search_visit_funnel(searches: DataFrame, clicks: DataFrame, visits: DataFrame,
+                        window_seconds: int = 1800) -> DataFrame:
+    """From searches to clicks to visits of the clicked domain, per week and search engine.
+
+    Output: ``searches``, ``clicked_searches`` (with a click), ``clicks`` and
+    ``visited_clicks`` (followed by a visit within ``window_seconds``), all distinct
+    ids.  Clicks of unknown searches are left out.
+    """
+    rows = clicks.where("search_id is not null").select(
+        "search_id", "click_id", "machine_id", "dest_domain", F.col("ss2k").alias("click_ss2k")).distinct()
+    followed = visits_after_clicks(rows.where("click_id is not null"), visits, window_seconds).groupBy(
+        "search_id", "click_id").agg((F.count("v_ss2k") > 0).alias("visited"))
+    clicked = rows.select("search_id").distinct().withColumn("clicked", F.lit(True))
+    j = _search_keys(searches).join(clicked, "search_id", "left").join(followed, "search_id", "left")
+    return j.groupBy("week_id", "engine").agg(
+        F.countDistinct("search_id").alias("searches"),
+        F.countDistinct(F.when(F.col("clicked"), F.col("search_id"))).alias("clicked_searches"),
+        F.countDistinct("click_id").alias("clicks"),
+        F.countDistinct(F.when(F.col("visited"), F.col("click_id"))).alias("visited_clicks"))

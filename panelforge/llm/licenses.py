@@ -64,12 +64,13 @@ def find_licenses(texts: DataFrame, known: DataFrame, text: str = "text") -> Dat
     """``texts`` with column ``license``: the name in ``known`` (name, text) of a licence that is the whole text.
 
     Null for other texts, also null and empty ones.  Of equal licences in
-    ``known``, the first name by the alphabet counts.
+    ``known``, the first name by the alphabet counts.  A column ``license`` that
+    ``texts`` already has is replaced; repeated rows stay.
     """
     digests = known.select("name", digest(F.col("text")).alias("digest")).where("digest is not null").groupBy("digest").agg(
         F.min("name").alias("license"))
     rows = texts.select(F.struct("*").alias("row"), digest(F.col(text)).alias("digest"))
-    return rows.join(digests, "digest", "left").select("row.*", "license")
+    return rows.join(digests, "digest", "left").select(*[F.col("row")[x].alias(x) for x in texts.columns if x != "license"], "license")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

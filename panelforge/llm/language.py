@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .convnet import ConvNet, cut_windows
-from .stages import use_small_batches
+from .stages import store, use_small_batches
 from .words import text_slices
 
 WINDOW = 240  # bytes
@@ -36,17 +36,18 @@ def softmax(values: np.ndarray) -> np.ndarray:
 
 
 def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` rows of each non-null label, picked by a hash of the text.
+    """At most ``size`` distinct texts of each non-null label, picked by a hash of the text.
 
-    Labels are few by nature.  Each one's rows come from a bounded sort, so no
-    task has to hold all rows of a label.
+    Labels are few by nature.  Only hashes are sorted and shuffled; the texts of
+    the bounded sample are then looked up.
     """
-    labels = [x[0] for x in rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(label).select(label).collect()]
-    picked = [rows.where(F.col(label) == x).orderBy(F.xxhash64("text"), "text").limit(size) for x in labels]
-    result = picked[0] if picked else rows.limit(0)
-    for more in picked[1:]:
-        result = result.unionByName(more)
-    return result
+    coded = rows.where(F.col(label).isNotNull()).withColumn("code", F.xxhash64("text"))
+    codes = store(coded.select(label, "code").distinct(), "codes")
+    picked = codes.limit(0)
+    for (value,) in codes.select(label).distinct().orderBy(label).collect():
+        picked = picked.unionByName(codes.where(F.col(label) == value).orderBy("code").limit(size))
+    found = coded.join(store(picked, "sample"), [label, "code"]).dropDuplicates([label, "code"])
+    return found.orderBy(label, "code").select(*rows.columns)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> tuple[ConvNet, list[str]]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .convnet import BATCH, ConvNet, cut_windows
 from .language import sample_per_label, softmax
-from .stages import use_small_batches
+from .stages import store, use_small_batches
 from .words import ALPHANUMERIC, list_array, split_words
 
 WINDOW = 120  # words
@@ -166,10 +166,19 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text")
     return documents.where(scorer(model)(F.col(text)) < 0.5)
 
 
-def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text, language and ``toxic`` of the documents that have such a label."""
+def with_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Text, language and ``toxic`` of at most ``sample`` labelled documents of either kind, to train on.
+
+    Documents and labels are matched by ids and hashes alone, so that no text is
+    shuffled but those of the sample.  Of equal texts, one counts.
+    """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text", "lang").join(labels, "doc_id")
+    coded = documents.where("text is not null").select("doc_id", "text", "lang", F.xxhash64("text").alias("code"))
+    known = store(coded.select("doc_id", "code").join(labels, "doc_id").groupBy("toxic", "code").agg(
+        F.min("doc_id").alias("doc_id")), "labelled")
+    picked = store(known.where("toxic = 0").orderBy("code").limit(sample).unionByName(
+        known.where("toxic = 1").orderBy("code").limit(sample)), "sample")
+    return store(coded.join(picked, ["doc_id", "code"]).dropDuplicates(["doc_id", "code"]).drop("code"), "texts")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +190,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     use_small_batches(spark)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    labelled = with_labels(documents, spark.read.parquet(f"{root}/labels.parquet")).where(fold != 0)
+    labelled = with_labels(documents, spark.read.parquet(f"{root}/labels.parquet").where(fold != 0))
     return documents.select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), scorer(train(labelled))("text").alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -170,8 +170,12 @@ def candidate_links(signed: DataFrame, similarity: float, recall: float) -> Data
 
 
 def _exact_search(similarity: float, gram: int):
-    """Arrow function from block pairs to (code, linked documents, member of its group)."""
-    def compare(grams: np.ndarray, sizes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Arrow function from block pairs to (code, linked documents, member of its group).
+
+    Links inside a block count only where the block is paired with itself, also
+    if the other block of a pair is empty.
+    """
+    def compare(grams: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, itself: bool) -> np.ndarray:
         """Which members of a block pair are similar."""
         member = np.repeat(np.arange(len(sizes)), sizes)
         order = np.argsort(grams, kind="stable")
@@ -187,17 +191,17 @@ def _exact_search(similarity: float, gram: int):
             common += has @ has.T
         linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-6
         np.fill_diagonal(linked, False)
-        return linked & (blocks[:, None] != blocks) if len(np.unique(blocks)) > 1 else linked
+        return linked if itself else linked & (blocks[:, None] != blocks)
 
-    def search(pairs: pa.Array) -> pa.Array:
+    def search(pairs: pa.Array, itself: pa.Array) -> pa.Array:
         members = pairs.flatten()
         code, copies, block = (members.field(x).to_numpy(zero_copy_only=False) for x in ("code", "copies", "block"))
         texts, counts = members.field("text"), pairs.value_lengths().to_numpy(zero_copy_only=False)
         links, group, first = np.zeros(len(code), np.int64), code.copy(), 0
-        for count in counts.tolist():
+        for count, alone in zip(counts.tolist(), itself.to_pylist(), strict=True):
             own = slice(first, first + count)
             sets = zip(*gram_sets(texts.slice(first, count), gram), strict=True)
-            linked = compare(*map(np.concatenate, sets), block[own])
+            linked = compare(*map(np.concatenate, sets), block[own], alone)
             links[own] = linked @ copies[own]
             group[own] = code[own][_groups(count, *np.nonzero(linked))]
             first += count
@@ -235,7 +239,7 @@ def similar_texts(documents: DataFrame, text: str = "text", similarity: float =
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
              .agg(F.collect_list(F.struct("code", "copies", "block", "text")).alias("pair")))
-    compared = store(pairs.select(F.explode(_exact_search(similarity, gram)("pair")).alias("found")).select("found.*")
+    compared = store(pairs.select(F.explode(_exact_search(similarity, gram)("pair", F.col("i") == F.col("j"))).alias("found")).select("found.*")
                      .where("links > 0"), "compared")
     groups = connected_components(compared.where("code != member"), "code", "member")
     links = compared.groupBy("code").agg(F.sum("links").alias("links"))

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from panelforge.llm import near_duplicates
 from panelforge.llm.near_duplicates import document_groups, keep_one_each
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -53,6 +54,15 @@ def test_equals_brute_force(spark, scratch, texts):
     assert not wrong, [(i, rows[i], links[i], classes[i]) for i in wrong[:5]]
 
 
+def test_links_of_few_texts_over_several_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 500)
+    # Pairs of similar texts made up for the test; some fall into one block, others into two.
+    texts = [" ".join(f"w{pair}x{i}" for i in range(100)) + end for pair in range(12) for end in ("", " more")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = sorted((r.doc_id, r.class_id, r.n_links) for r in document_groups(spark, scratch).collect())
+    assert got == [(i, i - i % 2, 1) for i in range(len(texts))]
+
+
 def test_one_of_each_group_stays(spark, texts):
     documents = spark.createDataFrame([(i, x, "s", i) for i, x in enumerate(texts)], "doc_id long, text string, code string, group long")
     kept = keep_one_each(documents)

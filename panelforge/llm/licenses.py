@@ -3,10 +3,14 @@
 Case, punctuation, white space, copyright lines and equivalent spellings don't
 change what a licence says, so they are taken out before a text is digested.
 Whole texts are compared: a licence with a changed or added sentence is another.
+The full texts of longer licences are in the folder ``license_texts``.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +39,79 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
+# Names that notices give licences, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD 2-Clause \"Simplified\" License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License",
+                     "BSD 3-Clause \"New\" or \"Revised\" License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "Creative Commons Zero v1.0 Universal"],
+}
+for _short, _long, _versions in (("GPL", "GNU General Public License", "2.0 3.0"), ("AGPL", "GNU Affero General Public License", "3.0"),
+                                 ("LGPL", "GNU Lesser General Public License", "2.1 3.0"), ("GFDL", "GNU Free Documentation License", "1.3")):
+    for _version in _versions.split():
+        _names = [f"{x}{between}{number}" for x in (_long, f"GNU {_short}", _short)
+                  for between in (" ", " v", ", version ") for number in {_version, _version.removesuffix(".0")}]
+        NAMES[f"{_short}-{_version}-only"] = _names + [x + " only" for x in _names] + [f"{_short}v{_version.removesuffix('.0')}"]
+        NAMES[f"{_short}-{_version}-or-later"] = [x + later for x in _names for later in (" or later", " or any later version")]
+for _code, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    NAMES[f"CC-{_code}-4.0"] = [x + end for x in (f"CC {_code} 4.0", f"Creative Commons {_long} 4.0", f"Creative Commons {_long} 4.0 International")
+                                for end in ("", " License")]
+    NAMES[f"CC-{_code}-3.0"] = [x + end for x in (f"CC {_code} 3.0", f"Creative Commons {_long} 3.0", f"Creative Commons {_long} 3.0 Unported")
+                                for end in ("", " License")]
+SUBJECTS = ["", "This work is ", "This project is ", "This software is ", "This program is ", "This file is ", "This document is "]
+OPENINGS = ["licensed under ", "released under ", "distributed under "]
+
+_APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+_MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+# Addresses of the Free Software Foundation in its licences over the years.
+_ADDRESS = re.compile(r"51 Franklin Street, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Whole licences, also without the appendix on how to apply them, with usual titles and former addresses."""
+    found = [("MIT", _MIT), ("ISC", _ISC)]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = path.read_text("utf-8")
+        terms = re.match(r"(?s).*END OF TERMS AND CONDITIONS", text)
+        for version in [text] + ([terms[0], terms[0].removesuffix("END OF TERMS AND CONDITIONS")] if terms else []):
+            found += [(path.stem, x) for x in dict.fromkeys([version] + [_ADDRESS.sub(x, version) for x in _ADDRESSES])]
+    for name, text in found[:]:
+        if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+            bodies = dict.fromkeys([text, re.sub(r"(?m)^\s*\d\. ", "", text)])
+            titles = ["", *NAMES[name], *(f"The {x}" for x in NAMES[name]), f"The {name} License ({name})"]
+            found += [(name, f"{title}\n{rights}\n{body}") for body in bodies for title in titles for rights in ("", "All rights reserved.")]
+    return found
+
+
+def _notices() -> list[tuple[str, str]]:
+    """Lines and paragraphs that put a work under a licence."""
+    found = [("Apache-2.0", _APACHE_NOTICE), ("Apache-2.0", _APACHE_NOTICE.split("\n")[0]), ("MPL-2.0", _MPL_NOTICE)]
+    for name, spoken in NAMES.items():
+        found.append((name, f"SPDX-License-Identifier: {name}"))
+        found += [(name, subject + opening + article + x) for x in spoken for subject in SUBJECTS for opening in OPENINGS
+                  for article in ("", "a " if name.startswith("CC") else "the ", "the terms of the ")]
+    return found
+
+
 # Known licences, and the notices that stand for one, by SPDX identifier.
-KNOWN = [
-    ("MIT", _MIT), ("MIT", "MIT License\n" + _MIT), ("MIT", "The MIT License (MIT)\n" + _MIT),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
+KNOWN = _full_texts() + _notices()
 
 
 def canonical(text: Column) -> Column:

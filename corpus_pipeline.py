@@ -19,7 +19,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` doesn't find toxic."""
     use_small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.remove_toxic(docs, toxicity.train(toxicity.with_labels(docs, labels)))
+    model = toxicity.train(toxicity.with_labels(docs, labels))
+    toxicity.calibrate(model, toxicity.find_logits(docs, model), labels)
+    return toxicity.remove_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

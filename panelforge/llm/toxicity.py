@@ -3,13 +3,14 @@
 Words are hashed to vectors, which start as how much more often a word occurs in
 toxic texts, and in those of each language, than chance would have it.  The
 network trains them further, in numpy, on a bounded sample of labelled texts, and
-learns next to toxicity to tell the language.  Texts it wasn't trained on then give a threshold for each language,
-and scores are shifted so that every language's threshold becomes 0.5.
+learns next to toxicity to tell the language.  All labelled texts it wasn't
+trained on then give a threshold for each language, and scores are shifted so
+that every language's threshold becomes 0.5.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,16 @@ EPOCHS = 8
 # Few texts are gone through more often, up to this many batches.
 LEAST_BATCHES = 1000
 BUCKETS = 1 << 17
-# Labelled texts of either kind to train and calibrate on.
+# Labelled texts of either kind to train on.
 SAMPLE = 4000
-# Of these, every so many is kept for the thresholds.
+# Of these, every so many is kept for the thresholds, so that there are some if all labelled texts are in the sample.
 CALIBRATE = 4
 FALSE_ALARM = 3
 # Texts of a language, toxic and not, from which a threshold of its own is drawn.
 OWN_THRESHOLD = 20
+# Logits are counted in steps of one part in so many, up to a limit on either side.
+STEPS = 50
+FARTHEST = 100
 
 
 def _symbols(texts: pa.Array):
@@ -48,16 +52,17 @@ def _numbers(texts: pa.Array) -> pa.Array:
     return list_array(np.concatenate(symbols), np.concatenate(counts))
 
 
-def best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
+def best_threshold(logits: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> float:
     """The cut between toxic and other texts with the least errors, in shares of either kind.
 
     A clean text taken for toxic weighs :data:`FALSE_ALARM` times a missed one.
-    Of equally good cuts, the middle of the widest gap.
+    Of equally good cuts, the middle of the widest gap.  ``counts`` says how many
+    texts each entry stands for.
     """
-    order = np.argsort(logits)
-    logits, toxic = logits[order], toxic[order]
-    missed = np.concatenate([[0], np.cumsum(toxic)]) / max(1, toxic.sum())
-    false = np.concatenate([[0], np.cumsum(~toxic)]) / max(1, (~toxic).sum())
+    logits, place = np.unique(logits, return_inverse=True)
+    bad, good = (np.bincount(place, counts * kind, len(logits)) for kind in (toxic, ~toxic))
+    missed = np.concatenate([[0], np.cumsum(bad)]) / max(1, bad.sum())
+    false = np.concatenate([[0], np.cumsum(good)]) / max(1, good.sum())
     errors = missed + FALSE_ALARM * (1 - false)
     edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
     best = np.flatnonzero(errors <= errors.min() + 1e-12)
@@ -85,10 +90,19 @@ def word_odds(windows: np.ndarray, first: np.ndarray, kinds: np.ndarray) -> np.n
 
 @dataclass
 class ToxicityModel:
-    """A trained network and the logit threshold of each language it tells apart."""
+    """A trained network, the logit threshold of each language it tells apart, and hashes of the texts it learnt from."""
 
     net: ConvNet
     thresholds: np.ndarray
+    learnt: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+
+    def set_thresholds(self, logits: np.ndarray, heard: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> None:
+        """Draw thresholds from texts with known toxicity; languages with few of them share one."""
+        self.thresholds[:] = best_threshold(logits, toxic, counts)
+        for number in range(len(self.thresholds)):
+            own = heard == number
+            if min(counts[own & toxic].sum(), counts[own & ~toxic].sum()) >= OWN_THRESHOLD:
+                self.thresholds[number] = best_threshold(logits[own], toxic[own], counts[own])
 
     def logits(self, windows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Toxicity logit and language number of each text."""
@@ -103,8 +117,9 @@ class ToxicityModel:
 def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: str = "lang", sample: int = SAMPLE) -> ToxicityModel:
     """Learn from texts with ``toxic`` 0 or 1; ``lang`` is a second thing to learn, never an input.
 
-    Uses at most ``sample`` texts of either kind.  Rows with a null text or
-    label are left out; a null language is one of its own.
+    Uses at most ``sample`` texts of either kind, and draws first thresholds from
+    a part of them; :func:`calibrate` draws them from all texts.  Rows with a null
+    text or label are left out; a null language is one of its own.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.col(lang).alias("lang"))
     rows = sample_per_label(rows.where("text is not null and toxic in (0, 1)"), "toxic", sample)
@@ -134,17 +149,45 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: s
     net = ConvNet(BUCKETS, 1 + len(names), WIDTHS, FILTERS, 1 + len(names), WINDOW)
     net.vectors[:] = word_odds(seen, begins, np.column_stack([truth, speech]) > 0) / 4
     net.fit(seen, begins, slope, max(EPOCHS, LEAST_BATCHES * BATCH // len(learnt)), BATCH, caution=1e-2)
-    model = ToxicityModel(net, np.zeros(len(names)))
+    model = ToxicityModel(net, np.zeros(len(names)), rows["order"].to_numpy()[learnt])
     kept = np.flatnonzero(held)
-    logits, heard = model.logits(*part(kept))
-    model.thresholds[:] = best_threshold(logits, target[kept])
-    for number in range(len(names)):
-        own = heard == number
-        if min((target[kept] & own).sum(), (~target[kept] & own).sum()) >= OWN_THRESHOLD:
-            model.thresholds[number] = best_threshold(logits[own], target[kept][own])
+    model.set_thresholds(*model.logits(*part(kept)), target[kept], np.ones(len(kept), np.int64))
     return model
 
 
+def find_logits(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """``doc_id``, ``code`` (hash of the text, null if that is), ``logit`` and ``heard`` (language number) of each document."""
+    def read(texts: pa.Array) -> pa.Array:
+        logits, heard = [np.zeros(0)], [np.zeros(0, np.int32)]
+        for symbols, offsets in _symbols(texts):
+            if len(offsets) > 1:
+                logit, lang = model.logits(*cut_windows(symbols, offsets, WINDOW))
+                logits.append(logit.astype(np.float64))
+                heard.append(lang.astype(np.int32))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (logits, heard)], ["logit", "heard"])
+
+    found = F.arrow_udf(read, "struct<logit: double, heard: int>")(F.col(text))
+    return documents.select("doc_id", F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("code"), found.alias("found")).select(
+        "doc_id", "code", "found.*")
+
+
+def calibrate(model: ToxicityModel, found: DataFrame, labels: DataFrame) -> None:
+    """Draw the model's thresholds from all labelled texts that it didn't learn from.
+
+    Takes the result of :func:`find_logits`.  Of equal texts, one counts.  Only
+    counts of texts by logit reach the driver.  Without toxic or without clean
+    texts, the thresholds stay.
+    """
+    learnt = found.sparkSession.createDataFrame(pa.table({"code": model.learnt}))
+    step = F.round(F.greatest(F.least("logit", F.lit(FARTHEST)), F.lit(-FARTHEST)) * STEPS).cast("int")
+    counts = (found.where("code is not null").join(_one_label(labels).where("toxic in (0, 1)"), "doc_id").join(learnt, "code", "left_anti")
+              .groupBy("code", "toxic").agg(F.min("logit").alias("logit"), F.min("heard").alias("heard"))
+              .groupBy("heard", "toxic", step.alias("step")).count().toArrow())
+    step, heard, toxic, count = (counts[x].to_numpy() for x in ("step", "heard", "toxic", "count"))
+    if len(np.unique(toxic)) == 2:
+        model.set_thresholds(step / STEPS, heard, toxic == 1, count)
+
+
 def scorer(model: ToxicityModel):
     """Column function from texts to a score from 0 to 1; 0.5 and more means toxic.
 
@@ -166,13 +209,18 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text")
     return documents.where(scorer(model)(F.col(text)) < 0.5)
 
 
+def _one_label(labels: DataFrame) -> DataFrame:
+    """One label for each document that has any; toxic if one of them says so."""
+    return labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
 def with_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Text, language and ``toxic`` of at most ``sample`` labelled documents of either kind, to train on.
 
     Documents and labels are matched by ids and hashes alone, so that no text is
     shuffled but those of the sample.  Of equal texts, one counts.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = _one_label(labels)
     coded = documents.where("text is not null").select("doc_id", "text", "lang", F.xxhash64("text").alias("code"))
     known = store(coded.select("doc_id", "code").join(labels, "doc_id").groupBy("toxic", "code").agg(
         F.min("doc_id").alias("doc_id")), "labelled")
@@ -190,7 +238,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     use_small_batches(spark)
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    labelled = with_labels(documents, spark.read.parquet(f"{root}/labels.parquet").where(fold != 0))
-    return documents.select(
-        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), scorer(train(labelled))("text").alias("score")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(fold != 0)
+    model = train(with_labels(documents, labels))
+    found = store(find_logits(documents, model), "logits")
+    calibrate(model, found, labels)
+    threshold = F.get(F.array(*map(F.lit, model.thresholds.tolist())), F.col("heard"))
+    return found.select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), (1 / (1 + F.exp(threshold - F.col("logit")))).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -48,6 +48,14 @@ def test_toxicity_held_out(spark, rows, root):
     assert shares[0] < 0.05 and shares[1] > 0.9
 
 
+def test_thresholds_come_from_all_labelled_texts(spark, root):
+    documents, labels = (spark.read.parquet(f"{root}/{x}.parquet") for x in ("documents", "labels"))
+    model = toxicity.train(toxicity.with_labels(documents, labels, sample=60))
+    assert len(set(model.thresholds)) == 1  # too few texts of each language in the sample
+    toxicity.calibrate(model, toxicity.find_logits(documents, model), labels)
+    assert len(set(model.thresholds)) > 1
+
+
 def test_nothing_to_learn_from(spark, root):
     documents = spark.read.parquet(f"{root}/documents.parquet").withColumn("toxic", F.lit(None).cast("int"))
     with pytest.raises(ValueError):

@@ -3,8 +3,8 @@
 Every run of :data:`RUN` words is looked at by itself: it is an anchor if the
 least hash among its inner word pairs is that of its first or last pair.  No
 word outside the run has a say, so an edit changes only the anchors that it
-touches.  A fingerprint holds the least :data:`SIZE` hashes of all anchors of the
-text; how far two texts agree is estimated from their fingerprints alone.
+touches.  A fingerprint holds all anchors of the text with their places, counted
+in words; how far two texts agree is told from their fingerprints alone.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 RUN = 5
-SIZE = 96
 
 
 def let(value: Column, body) -> Column:
@@ -22,8 +21,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def anchors(text: Column) -> Column:
-    """Hashes of the closed syncmers of a text; a text of fewer than five words has one, of all its words.
+def _placed(code: Column, place: Column) -> Column:
+    """31 bits of a hash, and below them a place in 32 bits."""
+    return F.shiftleft(F.shiftrightunsigned(code, 33), 32) + place
+
+
+def fingerprint(text: Column) -> Column:
+    """The closed syncmers of a text in order, each as a hash and its place; a text of fewer than five words has one, of all its words.
 
     Null and empty texts have none.  Case and punctuation don't count.
     """
@@ -31,39 +35,48 @@ def anchors(text: Column) -> Column:
         at = lambda i, step: F.get(pairs, i + step)
         closed = lambda i: (at(i, 0) <= F.least(at(i, 1), at(i, 2), at(i, 3))) | (at(i, 3) <= F.least(at(i, 0), at(i, 1), at(i, 2)))
         places = F.filter(F.sequence(F.lit(0), F.size(pairs) - (RUN - 1)), closed)
-        return F.transform(places, lambda i: F.shiftright(F.xxhash64(at(i, 0), at(i, 2), at(i, 3)), 32).cast("int"))
+        return F.transform(places, lambda i: _placed(F.xxhash64(at(i, 0), at(i, 2), at(i, 3)), i))
 
     def of_words(words: Column) -> Column:
         pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
                            F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
         return (F.when(F.size(words) >= RUN, let(pairs, of_pairs))
-                .when(F.size(words) > 0, F.array(F.hash(F.array_join(words, " "))))
-                .otherwise(F.array().cast("array<int>")))
+                .when(F.size(words) > 0, F.array(_placed(F.xxhash64(F.array_join(words, " ")), F.lit(0))))
+                .otherwise(F.array().cast("array<bigint>")))
 
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda x: x != "")
     return let(words, of_words)
 
 
-def fingerprint(text: Column) -> Column:
-    """The least :data:`SIZE` distinct anchor hashes of a text, in order."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text))), 1, SIZE)
+def anchors(text: Column) -> Column:
+    """The hashes in a text's fingerprint, without their places."""
+    return F.transform(fingerprint(text), lambda x: F.shiftright(x, 32).cast("int"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of anchors that two texts have in common, from 0 to 1, estimated from their fingerprints.
+    """Share of anchors that two texts have in common at the same place, from 0 to 1, told from their fingerprints.
 
-    Two texts without anchors are alike.
+    Places are the same if they are as far from the first word or as far from the
+    last anchor.  So what surrounds an inserted or deleted passage still agrees,
+    and a passage that was moved doesn't.  Two texts without anchors are alike.
     """
-    least = F.slice(F.sort_array(F.array_union(one, other)), 1, SIZE)
-    def share(union: Column) -> Column:
-        common = F.size(F.array_intersect(union, F.array_intersect(one, other))) / F.size(union)
-        return F.when(F.size(union) == 0, 1.0).otherwise(2 * common / (1 + common))
-    return let(least, share)
+    last = lambda print_: F.coalesce(F.get(print_, F.size(print_) - 1).bitwiseAND(0xFFFFFFFF), F.lit(0))
+
+    def share(shift: Column) -> Column:
+        def of_common(common: Column) -> Column:
+            in_other = F.size(F.array_union(common["start"], common["end"]))
+            in_one = F.size(F.array_union(common["start"], F.transform(common["end"], lambda x: x - shift)))
+            return 2 * F.least(in_one, in_other) / (F.size(one) + F.size(other))
+
+        return let(F.struct(F.array_intersect(one, other).alias("start"),
+                            F.array_intersect(F.transform(one, lambda x: x + shift), other).alias("end")), of_common)
+
+    return F.when(F.size(one) + F.size(other) == 0, 1.0).otherwise(let(last(other) - last(one), share))
 
 
 def readable(print_: Column) -> Column:
-    """A fingerprint as text: eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    """A fingerprint as text: sixteen hexadecimal digits for each anchor, half of them its place."""
+    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def with_next(rows: DataFrame, order: str, columns: list[str], ranges: int) -> DataFrame:
@@ -101,12 +114,14 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = spark.read.parquet(f"{root}/documents.parquet").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("print"))
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), half))
-    rows = with_next(rows, "doc_id", ["text", "print"], ranges).select(
-        "doc_id", n_chars.cast("bigint").alias("n_chars"), "print", F.col("next.print").alias("next_print"), edited.alias("edited"))
+    # Fingerprints are as large as their texts, so they are made behind the shuffle.
+    rows = with_next(rows, "doc_id", ["text"], ranges).select(
+        "doc_id", n_chars.cast("bigint").alias("n_chars"), fingerprint(F.col("text")).alias("print"),
+        F.when(F.col("next").isNotNull(), fingerprint(F.col("next.text"))).alias("next_print"), edited.alias("edited"))
     rows = rows.select("*", fingerprint(F.col("edited")).alias("edited_print"))
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), readable(F.col("print")).alias("fingerprint"),

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm.syncmers import anchors, document_fingerprints
+from panelforge.llm.syncmers import anchors, document_fingerprints, fingerprint, likeness
 
 
 def test_neighbours_edits_and_equal_texts(spark, scratch):
@@ -37,6 +37,15 @@ def test_anchors_do_not_depend_on_their_surroundings(spark):
     assert alone and alone <= within
 
 
+def test_small_edits_and_moved_passages_of_long_texts(spark):
+    words = [f"w{i * i % 10007}x{i}" for i in range(20_000)]  # made up for the test
+    versions = [words, words[:9000] + ["new"] * 100 + words[9100:], words[:5000] + ["new"] + words[5000:], words[10_000:] + words[:10_000], words[::-1]]
+    rows = spark.createDataFrame([(i, " ".join(words), " ".join(x)) for i, x in enumerate(versions)], "number int, one string, other string")
+    rows = rows.select("number", fingerprint(F.col("one")).alias("one"), fingerprint(F.col("other")).alias("other"))
+    same, edited, longer, moved, turned = [r[0] for r in rows.orderBy("number").select(likeness(F.col("one"), F.col("other"))).collect()]
+    assert same == 1 and 0.98 < edited < 0.999 and 0.999 < longer < 1 and moved < 0.01 and turned < 0.01
+
+
 def test_empty_and_nameless(spark, scratch):
     for i, rows in enumerate(([], [(None, "a b"), (None, None)], [(1, "abcd")])):
         spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/{i}/documents.parquet")

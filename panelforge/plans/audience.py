@@ -16,7 +16,7 @@ from ..functions.columns import lower_domain, safe_ratio
 from ..operators.ranking import top_k_per_group
 from ..session import materialize
 from ..sources.tables import Tables
-from .common import month_text_to_int, with_month, with_top_category
+from .common import day_attributes, month_text_to_int, with_month, with_top_category
 
 
 def monthly_site_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -381,8 +381,7 @@ def sessionize_desktop_visits(spark: SparkSession, root: str, gap_seconds: int =
 def weekly_reach_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Reach (unique machines), visits and average frequency per week and top category."""
     t = Tables(spark, root)
-    weeks = t.day_calendar.select("time_id", "week_num", "month_num").where(
-        F.col("time_id").isNotNull()).distinct()
+    weeks = day_attributes(t.day_calendar, "week_num", "month_num")
     v = t.desktop_visits.select("time_id", "pattern_id", "machine_id").join(weeks, "time_id")
     v = with_top_category(v, t.site_hierarchy)
     g = v.groupBy("week_num", "top_category").agg(

@@ -9,13 +9,18 @@ from ..operators.hierarchy import _asc_nulls_first, _desc_nulls_last, _pick
 
 
 def day_months(calendar: DataFrame, with_day: bool = False) -> DataFrame:
-    """Distinct (time_id, month_num[, calendar_day]) of the calendar.
+    """One row per day of the calendar: ``time_id``, ``month_num`` and, if asked for, ``calendar_day``.
 
-    A day delivered twice counts once.  The result is bounded by the number
-    of days, so Spark's size-checked broadcast ships it to the scans.
+    Of a day delivered several times, the least month and the least date count,
+    each by itself; NULL only if no row has one.
     """
-    cols = ["time_id", "month_num"] + (["calendar_day"] if with_day else [])
-    return calendar.select(*cols).where(F.col("time_id").isNotNull()).distinct()
+    return day_attributes(calendar, "month_num", *(["calendar_day"] if with_day else []))
+
+
+def day_attributes(calendar: DataFrame, *columns: str) -> DataFrame:
+    """One row per non-NULL ``time_id`` with the least non-NULL value of each of ``columns``."""
+    return (calendar.where(F.col("time_id").isNotNull()).groupBy("time_id")
+            .agg(*[F.min(c).alias(c) for c in columns]))
 
 
 def with_month(facts: DataFrame, calendar: DataFrame, with_day: bool = False) -> DataFrame:

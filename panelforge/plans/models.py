@@ -6,6 +6,8 @@ Feature building, fitting and scoring are DataFrame jobs; models come from Spark
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer
@@ -20,15 +22,17 @@ from ..sources.tables import Tables
 from .common import month_text_to_int, with_month, with_top_category
 
 
-def rake(cells: DataFrame, tol: float = 1e-9, rounds: int = 5) -> DataFrame:
+def rake(cells: DataFrame, tol: float = 1e-9, rounds: int = 5, patience: int = 1000) -> DataFrame:
     """Add the ``weight`` of a person in each cell (``month_num``, ``age``, ``region``, ``n`` persons).
 
     Iterative proportional fitting, of all months at once: a weight is a factor
     of the age band times one of the region, which are set in turns so that every
     age band, and then every region, gets an equal share of the month's
     population.  The factors are stored every ``rounds`` rounds.  A month is done
-    when all its totals are within ``tol`` of their targets or come no closer, be
-    it for rounding or because no weights meet them all.
+    when all its totals are within ``tol`` of their targets or come no closer for
+    rounding.  Where no weights meet them all, or only weights of nothing would,
+    the error falls ever more slowly; a month is also done when it would take more
+    than ``patience`` further rounds at the present pace.
     """
     shares = cells.groupBy("month_num").agg(
         (F.sum("n") / F.countDistinct("age")).alias("age_share"),
@@ -50,7 +54,8 @@ def rake(cells: DataFrame, tol: float = 1e-9, rounds: int = 5) -> DataFrame:
         off = fitted.groupBy("month_num", "region").agg(
             F.abs(F.sum(F.col("n") * F.col("weight")) - F.max("region_share")).alias("off"))
         now = dict(off.groupBy("month_num").agg(F.max("off")).collect())
-        done |= {m for m, error in now.items() if error <= tol or error >= errors.get(m, float("inf"))}
+        done |= {m for m, error in now.items() if error <= tol or m in errors and (
+            error >= errors[m] or rounds * math.log(error / tol) > patience * math.log(errors[m] / error))}
         if done >= set(now):
             return fitted.select("month_num", "age", "region", "n", "weight")
         errors = now

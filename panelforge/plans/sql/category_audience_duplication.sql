@@ -1,4 +1,4 @@
-WITH months AS (SELECT DISTINCT time_id, month_num FROM day_calendar WHERE time_id IS NOT NULL),
+WITH months AS (SELECT time_id, min(month_num) AS month_num FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 top AS (
   SELECT pattern_id, category AS top_category FROM (
     SELECT pattern_id, category, row_number() OVER (PARTITION BY pattern_id

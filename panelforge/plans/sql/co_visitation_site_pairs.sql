@@ -1,4 +1,4 @@
-WITH months AS (SELECT DISTINCT time_id, month_num FROM day_calendar WHERE time_id IS NOT NULL),
+WITH months AS (SELECT time_id, min(month_num) AS month_num FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 dm AS (SELECT DISTINCT m.month_num, lower(v.domain_name) AS domain, v.machine_id
        FROM desktop_visits v JOIN months m ON v.time_id = m.time_id
        WHERE v.domain_name IS NOT NULL AND v.machine_id IS NOT NULL),

@@ -1,4 +1,5 @@
-WITH days AS (SELECT DISTINCT time_id, month_num, calendar_day FROM day_calendar WHERE time_id IS NOT NULL),
+WITH days AS (SELECT time_id, min(month_num) AS month_num, min(calendar_day) AS calendar_day
+  FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 top AS (
   SELECT pattern_id, category AS top_category FROM (
     SELECT pattern_id, category, row_number() OVER (PARTITION BY pattern_id

@@ -1,4 +1,4 @@
-WITH months AS (SELECT DISTINCT time_id, month_num FROM day_calendar WHERE time_id IS NOT NULL),
+WITH months AS (SELECT time_id, min(month_num) AS month_num FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 v AS (SELECT time_id, domain_name, http_rc FROM desktop_visits
       UNION ALL SELECT time_id, domain_name, http_rc FROM mobile_visits)
 SELECT m.month_num, lower(v.domain_name) AS domain, count(*) AS visits,

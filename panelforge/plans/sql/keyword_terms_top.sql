@@ -1,4 +1,4 @@
-WITH months AS (SELECT DISTINCT time_id, month_num FROM day_calendar WHERE time_id IS NOT NULL),
+WITH months AS (SELECT time_id, min(month_num) AS month_num FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 t AS (SELECT m.month_num, unnest(list_distinct(list_filter(regexp_split_to_array(lower(v.keywords), '\s+'),
                                                           lambda x: x <> ''))) AS term
       FROM desktop_visits v JOIN months m ON v.time_id = m.time_id WHERE v.keywords IS NOT NULL),

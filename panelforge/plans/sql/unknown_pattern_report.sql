@@ -1,4 +1,4 @@
-WITH months AS (SELECT DISTINCT time_id, month_num FROM day_calendar WHERE time_id IS NOT NULL),
+WITH months AS (SELECT time_id, min(month_num) AS month_num FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 known AS (SELECT DISTINCT month_id, pattern_id FROM site_hierarchy WHERE month_id IS NOT NULL AND pattern_id IS NOT NULL),
 v AS (SELECT 'desktop' AS source, time_id, pattern_id, machine_id FROM desktop_visits
       UNION ALL SELECT 'mobile', time_id, pattern_id, machine_id FROM mobile_visits)

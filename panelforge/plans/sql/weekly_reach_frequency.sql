@@ -1,4 +1,5 @@
-WITH weeks AS (SELECT DISTINCT time_id, week_num, month_num FROM day_calendar WHERE time_id IS NOT NULL),
+WITH weeks AS (SELECT time_id, min(week_num) AS week_num, min(month_num) AS month_num
+  FROM day_calendar WHERE time_id IS NOT NULL GROUP BY time_id),
 top AS (
   SELECT pattern_id, category AS top_category FROM (
     SELECT pattern_id, category, row_number() OVER (PARTITION BY pattern_id

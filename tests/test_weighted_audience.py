@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelforge.plans.models import weighted_site_audience
+from panelforge.plans.models import rake, weighted_site_audience
 
 
 def test_weights_of_each_month(spark, scratch):
@@ -24,3 +24,11 @@ def test_weights_of_each_month(spark, scratch):
     assert got[1, 7] == (2, pytest.approx(2 / 3 + 2))
     assert got[1, None] == (1, pytest.approx(2 / 3))
     assert got[2, 7] == (1, pytest.approx(1))
+
+
+def test_totals_that_only_vanishing_weights_would_meet(spark):
+    cells = spark.createDataFrame([(1, "young", "N", 1), (1, "young", "S", 1), (1, "old", "N", 1)],
+                                  "month_num int, age string, region string, n long")
+    weights = {(r.age, r.region): r.weight for r in rake(cells, patience=100).collect()}
+    assert set(weights) == {("young", "N"), ("young", "S"), ("old", "N")} and all(w > 0 for w in weights.values())
+    assert weights["young", "N"] < 0.2 and weights["young", "S"] + weights["young", "N"] == pytest.approx(1.5)

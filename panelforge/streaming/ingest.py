@@ -8,35 +8,33 @@ files or bytes per micro-batch.
 
 Each micro-batch is written by ``foreachBatch``, which is at-least-once: a
 batch interrupted after writing part of its output is replayed with the same
-files on restart.  Both outputs (good rows and quarantine) are therefore
-appended under partitions of the batch (its query's lasting id and its number)
-and a unique, time-ordered attempt id, and a commit marker is written once both
-are complete.  Several loads, each with its own checkpoint, can share a table.  Readers keep,
-per batch, only the latest committed attempt (:func:`read_bronze`), so a
-replay neither loses nor repeats rows, and nothing is ever deleted.
+files on restart.  The bronze table is therefore a live table
+(:mod:`panelforge.sinks.live`): good rows and quarantine are stored under the
+batch (its query's lasting id and its number) and an attempt, and come into view
+by one commit when both are complete.  Several loads, each with its own
+checkpoint, can share a table.
+
+A vendor may deliver a file again under a name of its own.  With ``resend_suffix``
+the new delivery replaces the old one in the commit that brings it into view,
+whichever of the two was loaded first.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from ..sinks.live import ATTEMPT_COLUMN, BATCH_COLUMN, TAGS, LiveTable, TableChanged, new_attempt
 from ..sources.feeds import FeedSpec
 from ..sources.scan import (CORRUPT, MALFORMED, RAW, RunInfo, bronze_columns, conform_feed,
                             csv_source, parse_lines, text_source)
 
-BATCH_COLUMN = "ingest_batch"
-ATTEMPT_COLUMN = "ingest_attempt"
-COMMITS = "_committed"
-COMMIT_SCHEMA = StructType([StructField(BATCH_COLUMN, StringType()), StructField(ATTEMPT_COLUMN, StringType())])
 QUARANTINE_SCHEMA = StructType([
     StructField("file_path", StringType()), StructField("line_no", IntegerType()),
     StructField("raw_record", StringType()), StructField(BATCH_COLUMN, StringType()),
@@ -61,7 +59,7 @@ class BatchStats:
 
 
 def bronze_schema(spec: FeedSpec) -> StructType:
-    """Schema of the feed's bronze table as stored (with the batch column)."""
+    """Schema of the feed's bronze table."""
     declared = {f.name: f.dataType for f in spec.struct.fields}
     types = dict(declared)
     if spec.month_from_text:
@@ -80,41 +78,34 @@ def bronze_schema(spec: FeedSpec) -> StructType:
         else:
             t = StringType()
         fields.append(StructField(name, t))
-    fields += [StructField(BATCH_COLUMN, StringType()), StructField(ATTEMPT_COLUMN, StringType())]
     return StructType(fields)
 
 
-def committed(df: DataFrame, target: str) -> DataFrame:
-    """Rows of ``df`` from the latest committed attempt of each batch of ``target``."""
-    spark = df.sparkSession
-    try:
-        marks = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/{COMMITS}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        marks = spark.createDataFrame([], COMMIT_SCHEMA)
-    latest = marks.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return df.join(latest, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+def bronze_table(spark: SparkSession, spec: FeedSpec, target: str) -> LiveTable:
+    """The feed's bronze table at ``target``."""
+    return LiveTable(spark, target, bronze_schema(spec), spec.partition_by)
+
+
+def with_path_parts(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """An empty path part is stored as a NULL partition; it reads back as ``''``."""
+    if not spec.path_parts:
+        return df
+    return df.withColumns({"year": F.coalesce("year", F.lit("")), "month": F.coalesce("month", F.lit(""))})
 
 
 def read_bronze(spark: SparkSession, spec: FeedSpec, target: str) -> DataFrame:
-    """The bronze table at ``target`` in stored column order, batch column hidden.
+    """The committed rows of the bronze table at ``target``.
 
-    Partition values are read with the declared types (so ``month='01'``
-    stays text) and an empty path part, stored as a NULL partition, reads
-    back as ``''``.
+    Partition values are read with the declared types (so ``month='01'`` stays text).
     """
-    df = committed(spark.read.schema(bronze_schema(spec)).parquet(target), target)
-    if spec.path_parts:
-        df = df.withColumns({"year": F.coalesce("year", F.lit("")),
-                             "month": F.coalesce("month", F.lit(""))})
-    return df.select(*bronze_columns(spec))
+    return with_path_parts(bronze_table(spark, spec, target).read(), spec)
 
 
 def read_quarantine(spark: SparkSession, path: str, target: str) -> DataFrame:
     """The quarantine side table of the load into ``target``, batch columns hidden."""
-    df = committed(spark.read.schema(QUARANTINE_SCHEMA).parquet(path), target)
-    return df.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    attempts = LiveTable(spark, target, StructType()).view().committed
+    df = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return df.where(F.col(ATTEMPT_COLUMN).isin(*sorted(attempts))).drop(*TAGS)
 
 
 def parse_batch(batch: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame | None]:
@@ -149,44 +140,65 @@ def parse_batch(batch: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame
     return good, bad
 
 
-def new_attempt() -> str:
-    """A unique attempt id that sorts by start time."""
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+def replaced_deliveries(table: LiveTable, files: Sequence[str], suffix: str, ending: str) -> tuple[set[str], set[str]]:
+    """Files that a later delivery replaces: among ``files``, which are new, and among those loaded before.
+
+    ``<name><ending>`` is delivered again as ``<name><suffix><ending>`` in the same folder.
+    """
+    again = {f: f.removesuffix(ending) + suffix + ending for f in files if f.endswith(ending)}
+    first = {f.removesuffix(suffix + ending) + ending for f in files if f.endswith(suffix + ending)}
+    wanted = {*again.values(), *first}
+    known = {r[0] for r in table.commits().select(F.explode("sources").alias("file")).where(F.col("file").isin(*wanted)).distinct().collect()}
+    return {f for f in again if again[f] in known.union(files)}, (first & known).difference(files)
 
 
-def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, target: str,
-                quarantine: str | None, query_id: str, batch_id: int, run: RunInfo,
-                between_writes=None) -> None:
-    """Append one batch attempt's outputs, then mark the attempt committed.
+def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, table: LiveTable,
+                quarantine: str | None, batch: str, run: RunInfo, files: Sequence[str] = (),
+                resend_suffix: str | None = None, between_writes=None) -> set[str]:
+    """Store one batch attempt's outputs, then bring them into view; returns the files that others replace already.
 
-    An earlier, interrupted attempt of the same batch keeps its files but is
-    never read, because readers take the latest committed attempt.
+    The files of an interrupted attempt stay out of view for good.
     """
-    number, attempt = f"{query_id}-{batch_id}", new_attempt()
-    tag = {BATCH_COLUMN: F.lit(number), ATTEMPT_COLUMN: F.lit(attempt)}
-    rows = conform_feed(good, spec, run).withColumns(tag)
-    parts = [*spec.partition_by, BATCH_COLUMN, ATTEMPT_COLUMN]
-    rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(target)
-    if between_writes is not None:
-        between_writes(batch_id)
-    if bad is not None and quarantine:
-        bad.withColumns(tag).write.mode("append").partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(quarantine)
-    good.sparkSession.createDataFrame([(number, attempt)], COMMIT_SCHEMA) \
-        .coalesce(1).write.mode("append").json(f"{target}/{COMMITS}")
+    number = int(batch.rsplit("-", 1)[1])
+    while True:
+        attempt, view, replaced, stale = new_attempt(), None, [], set()
+        rows, aside = conform_feed(good, spec, run), bad
+        if resend_suffix:
+            stale, old = replaced_deliveries(table, files, resend_suffix, spec.glob.removeprefix("*"))
+            if stale:
+                rows = rows.where(~F.col("file_path").isin(*stale))
+                aside = aside.where(~F.col("file_path").isin(*stale)) if aside is not None else None
+            if old:
+                view = table.view()
+                keys = table.spark.createDataFrame([(f,) for f in sorted(old)], "file string")
+                rest, replaced, _ = table.rest_of_files(view, keys, "file_path")
+                rows = rows.unionByName(rest)
+        table.write(rows, batch, attempt)
+        if between_writes is not None:
+            between_writes(number)
+        if aside is not None and quarantine:
+            (aside.withColumns({BATCH_COLUMN: F.lit(batch), ATTEMPT_COLUMN: F.lit(attempt)})
+             .write.mode("append").partitionBy(*TAGS).parquet(quarantine))
+        try:
+            table.commit(batch, attempt, sources=files, replaced_files=replaced, since=view)
+        except TableChanged:
+            continue
+        return stale
 
 
 def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkpoint: str,
            run: RunInfo | None = None, quarantine: str | None = None,
            max_files: int | None = None, max_bytes: int | None = None,
            skip_bad_files: bool = True, max_file_age: str = DEFAULT_MAX_FILE_AGE,
-           between_writes=None) -> list[BatchStats]:
+           between_writes=None, resend_suffix: str | None = None) -> list[BatchStats]:
     """Load the feed files under ``source`` not loaded before into ``target``.
 
     Runs until every available file is processed, in micro-batches of at
     most ``max_files`` files or about ``max_bytes`` bytes (not both; without
     either, :data:`DEFAULT_BATCH_BYTES`), and returns one :class:`BatchStats` per micro-batch.  ``between_writes`` (if
     given) is called with the batch id after the table write and before the
-    quarantine write; an exception there stops the run mid-batch.
+    quarantine write; an exception there stops the run mid-batch.  With
+    ``resend_suffix``, files delivered again replace their first delivery.
     """
     if max_files and max_bytes:
         raise ValueError("cap a micro-batch by files or by bytes, not both")
@@ -203,15 +215,21 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
     stats: list[BatchStats] = []
     query_id: Future[str] = Future()
 
+    table = bronze_table(spark, spec, target)
+    done = table.view().batches
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        number = f"{query_id.result()}-{batch_id}"
+        if number in done:  # committed just before the last run was stopped
+            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good, bad = parse_batch(batch, spec)
-            files = batch.select("_metadata.file_path").distinct().count()
-            write_batch(good, bad, spec, target, quarantine, query_id.result(), batch_id, run, between_writes)
-            n_good = good.count()
-            n_bad = bad.count() if bad is not None else 0
-            stats.append(BatchStats(batch_id, files, n_good, n_bad))
+            loaded = dict(good.groupBy("_metadata.file_path").count().collect())
+            aside = dict(bad.groupBy("file_path").count().collect()) if bad is not None else {}
+            files = sorted({*loaded, *aside})
+            stale = write_batch(good, bad, spec, table, quarantine, number, run, files, resend_suffix, between_writes)
+            stats.append(BatchStats(batch_id, len(files), *(sum(n for f, n in x.items() if f not in stale) for x in (loaded, aside))))
         finally:
             batch.unpersist()
 

@@ -90,3 +90,18 @@ def test_loads_with_checkpoints_of_their_own_share_a_table(spark, scratch):
     bronze = read_bronze(spark, SPEC, f"{scratch}/bronze")
     assert sorted(r["machine_id"] for r in bronze.collect()) == [1, 2]
     assert read_quarantine(spark, f"{scratch}/q", f"{scratch}/bronze").count() == 1
+
+
+@pytest.mark.parametrize("runs", [[["a", "b", "a_resend"]], [["a"], ["b", "a_resend"]], [["a_resend", "b"], ["a"]], [["a"], ["b"], ["a_resend"], []]])
+def test_file_delivered_again_replaces_the_first_delivery(spark, scratch, runs):
+    # Searches made up for the test; the second delivery lacks search 2 and corrects search 1.
+    record = lambda search, phrase: "\t".join([str(search), phrase, *[""] * 10, "5", *[""] * 9])
+    days = {"a": [record(1, "old"), record(2, "gone"), "bad"], "b": [record(3, "kept"), record(3, "kept")], "a_resend": [record(1, "new")]}
+    spec = FEEDS["searches"]
+    for names in runs:
+        for name in names:
+            put(f"{scratch}/src", f"x.y_{name}.txt.gz", days[name])
+        ingest(spark, spec, f"{scratch}/src", f"{scratch}/bronze", f"{scratch}/ck", quarantine=f"{scratch}/q", resend_suffix="_resend")
+    bronze = read_bronze(spark, spec, f"{scratch}/bronze")
+    assert sorted((r.search_id, r.search_phrase, os.path.basename(r.file_path)) for r in bronze.collect()) == [
+        (1, "new", "x.y_a_resend.txt.gz"), (3, "kept", "x.y_b.txt.gz"), (3, "kept", "x.y_b.txt.gz")]

@@ -10,7 +10,7 @@ import duckdb
 
 from panelforge.sources.tables import FEED_TABLES
 
-TABLES = FEED_TABLES + ("landing_lines",)
+TABLES = FEED_TABLES + ("device_persons", "landing_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -264,9 +264,10 @@ def co_visitation_site_pairs(spark: SparkSession, root: str, min_machines: int =
     counts are aggregated partially before the shuffle.
     """
     dm = materialize(monthly_domain_machines(spark, root))
-    size = dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n"))
+    # Sizes are stored before they are joined: Spark splits a hot key only if neither side is an aggregate on it.
+    size = materialize(dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n")), "domain-sizes")
     wide = dm.join(size.where(F.col("n") >= min_machines), ["month_num", "domain"], "left_semi")
-    span = wide.groupBy("month_num", "machine_id").agg(F.count(F.lit(1)).alias("k"))
+    span = materialize(wide.groupBy("month_num", "machine_id").agg(F.count(F.lit(1)).alias("k")), "machine-sizes")
     wide = wide.join(span.where(F.col("k") >= 2), ["month_num", "machine_id"], "left_semi")
     a, b = wide.alias("a"), wide.alias("b")
     pairs = a.join(b, (F.col("a.month_num") == F.col("b.month_num"))

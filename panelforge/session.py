@@ -26,6 +26,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch handed to Python ends at so many bytes; a longer value is a batch of its own.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # A task may write so many partitions side by side before it has to sort its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streaming state (running counts per key) lives in RocksDB: off-heap,
     # spilling to local disk and checkpointed to the shared folder, so state
     # far larger than executor memory is fine.

@@ -28,10 +28,11 @@ BATCH_COLUMN = "ingest_batch"
 ATTEMPT_COLUMN = "ingest_attempt"
 TAGS = (BATCH_COLUMN, ATTEMPT_COLUMN)
 COMMITS = "_committed"
-# ``sources``: the files that a load took in; the others: what the commit takes out of view.
+# ``sources``: the files that a load took in; ``damaged``: those that it found damaged and left;
+# the others: what the commit takes out of view.
 COMMIT_SCHEMA = StructType([
     StructField(BATCH_COLUMN, StringType()), StructField(ATTEMPT_COLUMN, StringType()),
-    *(StructField(name, ArrayType(StringType())) for name in ("sources", "replaced_attempts", "replaced_files"))])
+    *(StructField(name, ArrayType(StringType())) for name in ("sources", "damaged", "replaced_attempts", "replaced_files"))])
 
 # Attempts that this process has written, and those that its open readers use, by table folder.
 _WRITTEN: dict[str, set[str]] = defaultdict(set)
@@ -88,7 +89,7 @@ class LiveTable:
     def view(self) -> View:
         """What is in view now.  Only the log's entries come to the driver, one per batch or rewrite."""
         latest: dict[str, object] = {}
-        for row in self.commits().drop("sources").collect():
+        for row in self.commits().drop("sources", "damaged").collect():
             if row[BATCH_COLUMN] not in latest or row[ATTEMPT_COLUMN] > latest[row[BATCH_COLUMN]][ATTEMPT_COLUMN]:
                 latest[row[BATCH_COLUMN]] = row
         rows = latest.values()
@@ -124,15 +125,16 @@ class LiveTable:
         finally:
             _READ[self.path].subtract(view.attempts)
 
-    def write(self, rows: DataFrame, batch: str, attempt: str) -> None:
-        """Store ``rows`` out of view, in few large files per partition."""
+    def write(self, rows: DataFrame, batch: str, attempt: str, rebalance: bool = True) -> None:
+        """Store ``rows`` out of view; with ``rebalance`` in few large files per partition, else from the tasks that have them."""
         _WRITTEN[self.path].add(attempt)
         parts = [*self.partition_by, *TAGS]
-        (rows.select(*self.schema.names).withColumns({BATCH_COLUMN: F.lit(batch), ATTEMPT_COLUMN: F.lit(attempt)})
-         .hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self.path))
+        rows = rows.select(*self.schema.names).withColumns({BATCH_COLUMN: F.lit(batch), ATTEMPT_COLUMN: F.lit(attempt)})
+        rows = rows.hint("rebalance", *parts) if rebalance else rows
+        rows.write.mode("append").partitionBy(*parts).parquet(self.path)
 
-    def commit(self, batch: str, attempt: str, sources: Sequence[str] = (), replaced_attempts: Sequence[str] = (),
-               replaced_files: Sequence[str] = (), since: View | None = None) -> None:
+    def commit(self, batch: str, attempt: str, sources: Sequence[str] = (), damaged: Sequence[str] = (),
+               replaced_attempts: Sequence[str] = (), replaced_files: Sequence[str] = (), since: View | None = None) -> None:
         """Bring an attempt into view and take what it replaces out of it.
 
         ``since`` is the view from which a rewrite was made.  If another rewrite has
@@ -140,13 +142,13 @@ class LiveTable:
         """
         if since is not None and self.view().rewrites != since.rewrites:
             raise TableChanged(self.path)
-        entry = (batch, attempt, list(sources), list(replaced_attempts), list(replaced_files))
+        entry = (batch, attempt, *map(list, (sources, damaged, replaced_attempts, replaced_files)))
         self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.path}/{COMMITS}")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add ``rows`` in one step."""
         batch, attempt = f"append-{uuid.uuid4().hex}", new_attempt()
-        self.write(rows, batch, attempt)
+        self.write(rows, batch, attempt, rebalance)
         self.commit(batch, attempt)
 
     def replace(self, rows: DataFrame) -> None:
@@ -239,7 +241,8 @@ class LiveTable:
         """
         text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
         space, dot, own = name.rpartition(".")
-        files = f"{space}{dot}`{own.strip('`')}_files_{zlib.crc32(self.path.encode()):08x}`"
+        own = own.strip("`")
+        files = f"{space}{dot}`{own}_files_{zlib.crc32((self.path + self.schema.json()).encode()):08x}`"
         view = self.view()
         if view.attempts:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.stored_schema.fields)
@@ -254,4 +257,13 @@ class LiveTable:
         else:
             rows = f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in self.schema.fields)} WHERE false"
         stored = ", ".join(f"{text(k)} = {text(v)}" for k, v in properties.items())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {text(comment)} TBLPROPERTIES ({stored}) AS {rows}")
+        stored = f"TBLPROPERTIES ({stored}) " if stored else ""
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {name}")  # from before names were views; its files stay
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {text(comment)} {stored}AS {rows}")
+        # Entries of earlier versions leave the catalog; files of external tables aren't touched by that.
+        place = f" IN {space}" if space else ""
+        for row in self.spark.sql(f"SHOW TABLES{place} LIKE '{own}_files_*'").collect():
+            if f"`{row.tableName}`" != files.rpartition(".")[2]:
+                self.spark.sql(f"DROP TABLE {space}{dot}`{row.tableName}`")

@@ -7,8 +7,11 @@ distributed over the cluster.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +52,38 @@ def file_manifest(spark: SparkSession, root: str, extensions: Sequence[str]) ->
 def _quote_regex(text: str) -> str:
     import re
     return re.escape(text)
+
+
+def reads_to_the_end(content: bytes) -> bool:
+    """Whether a gzip file is complete: each of its members unpacks up to a matching checksum."""
+    rest = content
+    while rest:
+        member = zlib.decompressobj(31)
+        try:
+            while rest and not member.eof:
+                member.decompress(rest, 1 << 20)  # in small steps, so that memory doesn't follow the unpacked size
+                rest = member.unused_data if member.eof else member.unconsumed_tail
+        except zlib.error:
+            return False
+        if not member.eof:
+            return False
+    return bool(content)
+
+
+def damaged_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Those of ``files``, given as URIs, that aren't complete gzip files.
+
+    Tasks unpack one file after the other; only names come to the driver.
+    """
+    if not files:
+        return []
+    whole = F.arrow_udf(lambda content: pa.array([reads_to_the_end(x.as_py()) for x in content], pa.bool_()), "boolean")
+    found = spark.read.format("binaryFile").load([unquote(f) for f in files])
+    return sorted(r[0] for r in found.select(F.col("_metadata.file_path").alias("file"), whole("content").alias("whole"))
+                  .where("not whole").select("file").collect())
+
+
+def feed_files(spark: SparkSession, source: str, glob: str) -> set[str]:
+    """URIs of the files under ``source`` whose names match ``glob``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(source)
+    return {r[0] for r in found.select("_metadata.file_path").collect()}

@@ -17,13 +17,19 @@ checkpoint, can share a table.
 A vendor may deliver a file again under a name of its own.  With ``resend_suffix``
 the new delivery replaces the old one in the commit that brings it into view,
 whichever of the two was loaded first.
+
+With ``check_files``, new gzip files are first read to their end.  None of the rows
+of a damaged file are loaded; the log remembers it, and it is loaded by the first
+run that finds it whole.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +38,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ..sinks.live import ATTEMPT_COLUMN, BATCH_COLUMN, TAGS, LiveTable, TableChanged, new_attempt
 from ..sources.feeds import FeedSpec
+from ..sources.manifest import damaged_files, feed_files
 from ..sources.scan import (CORRUPT, MALFORMED, RAW, RunInfo, bronze_columns, conform_feed,
                             csv_source, parse_lines, text_source)
 
@@ -108,6 +115,13 @@ def read_quarantine(spark: SparkSession, path: str, target: str) -> DataFrame:
     return df.where(F.col(ATTEMPT_COLUMN).isin(*sorted(attempts))).drop(*TAGS)
 
 
+def damage_log(table: LiveTable) -> DataFrame:
+    """Files found damaged, with the times when they were found and, once loaded, repaired (else NULL)."""
+    when = F.to_timestamp(F.substring(ATTEMPT_COLUMN, 1, 15), "yyyyMMdd'T'HHmmss")
+    of = lambda name, time: table.commits().select(F.explode(name).alias("file_path"), when.alias("at")).groupBy("file_path").agg(F.min("at").alias(time))
+    return of("damaged", "found_at").join(of("sources", "repaired_at"), "file_path", "left")
+
+
 def parse_batch(batch: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame | None]:
     """Split one scanned batch into good feed rows and quarantined records.
 
@@ -154,7 +168,7 @@ def replaced_deliveries(table: LiveTable, files: Sequence[str], suffix: str, end
 
 def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, table: LiveTable,
                 quarantine: str | None, batch: str, run: RunInfo, files: Sequence[str] = (),
-                resend_suffix: str | None = None, between_writes=None) -> set[str]:
+                resend_suffix: str | None = None, between_writes=None, waiting: Sequence[str] = ()) -> set[str]:
     """Store one batch attempt's outputs, then bring them into view; returns the files that others replace already.
 
     The files of an interrupted attempt stay out of view for good.
@@ -180,7 +194,7 @@ def write_batch(good: DataFrame, bad: DataFrame | None, spec: FeedSpec, table: L
             (aside.withColumns({BATCH_COLUMN: F.lit(batch), ATTEMPT_COLUMN: F.lit(attempt)})
              .write.mode("append").partitionBy(*TAGS).parquet(quarantine))
         try:
-            table.commit(batch, attempt, sources=files, replaced_files=replaced, since=view)
+            table.commit(batch, attempt, sources=files, damaged=waiting, replaced_files=replaced, since=view)
         except TableChanged:
             continue
         return stale
@@ -190,7 +204,7 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
            run: RunInfo | None = None, quarantine: str | None = None,
            max_files: int | None = None, max_bytes: int | None = None,
            skip_bad_files: bool = True, max_file_age: str = DEFAULT_MAX_FILE_AGE,
-           between_writes=None, resend_suffix: str | None = None) -> list[BatchStats]:
+           between_writes=None, resend_suffix: str | None = None, check_files: bool = False) -> list[BatchStats]:
     """Load the feed files under ``source`` not loaded before into ``target``.
 
     Runs until every available file is processed, in micro-batches of at
@@ -198,7 +212,8 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
     either, :data:`DEFAULT_BATCH_BYTES`), and returns one :class:`BatchStats` per micro-batch.  ``between_writes`` (if
     given) is called with the batch id after the table write and before the
     quarantine write; an exception there stops the run mid-batch.  With
-    ``resend_suffix``, files delivered again replace their first delivery.
+    ``resend_suffix``, files delivered again replace their first delivery; with
+    ``check_files``, damaged files wait until they are whole.
     """
     if max_files and max_bytes:
         raise ValueError("cap a micro-batch by files or by bytes, not both")
@@ -218,21 +233,43 @@ def ingest(spark: SparkSession, spec: FeedSpec, source: str, target: str, checkp
     table = bronze_table(spark, spec, target)
     done = table.view().batches
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        number = f"{query_id.result()}-{batch_id}"
+    sound: set[str] = set()
+    if check_files:
+        open_before = set(damage_log(table).where("repaired_at is null").toPandas()["file_path"])
+        loaded_before = {r[0] for r in table.commits().select(F.explode("sources")).distinct().collect()}
+        new = feed_files(spark, source, spec.glob) - loaded_before
+        damaged = set(damaged_files(spark, sorted(new)))
+        sound = new - damaged
+        if damaged - open_before:
+            table.commit(f"inspection-{uuid.uuid4().hex}", new_attempt(), damaged=sorted(damaged - open_before))
+
+    def process(batch: DataFrame, batch_id: int, number: str | None = None) -> None:
+        number = number or f"{query_id.result()}-{batch_id}"
         if number in done:  # committed just before the last run was stopped
             return
+        late: list[str] = []
+        if check_files:
+            # Also files that came after the check: they wait for the next one.
+            unsound = sorted({r[0] for r in batch.select("_metadata.file_path").distinct().collect()} - sound)
+            batch = batch.where(~F.col("_metadata.file_path").isin(*unsound)) if unsound else batch
+            late = [f for f in unsound if f not in damaged | loaded_before]
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good, bad = parse_batch(batch, spec)
             loaded = dict(good.groupBy("_metadata.file_path").count().collect())
             aside = dict(bad.groupBy("file_path").count().collect()) if bad is not None else {}
             files = sorted({*loaded, *aside})
-            stale = write_batch(good, bad, spec, table, quarantine, number, run, files, resend_suffix, between_writes)
+            stale = write_batch(good, bad, spec, table, quarantine, number, run, files, resend_suffix, between_writes, late)
             stats.append(BatchStats(batch_id, len(files), *(sum(n for f, n in x.items() if f not in stale) for x in (loaded, aside))))
         finally:
             batch.unpersist()
 
+    if check_files and (repaired := sorted(open_before & sound)):
+        # The stream has seen these files and won't take them again.
+        scan = text_source if spec.line_records else csv_source
+        process(scan(spark.read, spec, [unquote(f) for f in repaired], skip_bad_files), -1, f"repair-{uuid.uuid4().hex}-0")
+        sound.difference_update(repaired)
+        loaded_before.update(repaired)
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query_id.set_result(str(query.id))  # kept in the checkpoint, so a restart has the same

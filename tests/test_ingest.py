@@ -7,7 +7,8 @@ import time
 import pytest
 
 from panelforge.sources.feeds import FEEDS
-from panelforge.streaming.ingest import ingest, ingest_log, read_bronze, read_quarantine
+from panelforge.sources.manifest import reads_to_the_end
+from panelforge.streaming.ingest import bronze_table, damage_log, ingest, ingest_log, read_bronze, read_quarantine
 
 SPEC = FEEDS["desktop_traffic"]
 
@@ -105,3 +106,38 @@ def test_file_delivered_again_replaces_the_first_delivery(spark, scratch, runs):
     bronze = read_bronze(spark, spec, f"{scratch}/bronze")
     assert sorted((r.search_id, r.search_phrase, os.path.basename(r.file_path)) for r in bronze.collect()) == [
         (1, "new", "x.y_a_resend.txt.gz"), (3, "kept", "x.y_b.txt.gz"), (3, "kept", "x.y_b.txt.gz")]
+
+
+def test_single_file_is_loaded(spark, scratch):
+    # A session made up for the test.
+    put(f"{scratch}/src", "mobile_day_session_1.txt.gz", ["\t".join(["289", "7", "1", "iOS", "App", "8766", *[""] * 6])])
+    put(f"{scratch}/src", "mobile_day_session_2.txt.gz", ["\t".join(["289", "8", "1", "iOS", "App", "8766", *[""] * 6])])
+    spec = FEEDS["mobile_sessions"]
+    ingest(spark, spec, f"{scratch}/src/mobile_day_session_1.txt.gz", f"{scratch}/bronze", f"{scratch}/ck")
+    assert [r.session_id for r in read_bronze(spark, spec, f"{scratch}/bronze").collect()] == [7]
+
+
+def test_damaged_file_waits_until_it_is_whole(spark, scratch):
+    # Visits made up for the test; the second file first arrives cut short.
+    put(f"{scratch}/src", "US/2024/01/8766/a.csv.gz", [line(1)])
+    put(f"{scratch}/src", "US/2024/01/8766/b c.csv.gz", [line(i) for i in range(2, 3000)] + ["bad"])
+    path = f"{scratch}/src/US/2024/01/8766/b c.csv.gz"
+    with open(path, "rb") as file:
+        whole = file.read()
+    with open(path, "wb") as file:
+        file.write(whole[:len(whole) // 2])
+    counts = []
+    for content in (None, None, whole, None):
+        if content:
+            with open(path, "wb") as file:
+                file.write(content)
+        load(spark, scratch, check_files=True)
+        log = damage_log(bronze_table(spark, SPEC, f"{scratch}/bronze")).collect()
+        counts.append((read_bronze(spark, SPEC, f"{scratch}/bronze").count(), len(log), log[0].repaired_at is not None))
+    assert counts == [(1, 1, False), (1, 1, False), (2999, 1, True), (2999, 1, True)]
+    assert read_quarantine(spark, f"{scratch}/q", f"{scratch}/bronze").count() == 1
+
+
+def test_gzip_files_with_several_parts_are_whole():
+    parts = gzip.compress(b"a" * 5_000_000) + gzip.compress(b"b")
+    assert reads_to_the_end(parts) and not reads_to_the_end(parts[:-1]) and not reads_to_the_end(parts + b"x") and not reads_to_the_end(b"")

@@ -12,10 +12,25 @@ def test_failed_refresh_leaves_the_old_table(spark, scratch):
     assert spark.table("kept_table").count() == 3
     refresh_table(spark.range(5), "kept_table", scratch)
     assert spark.table("kept_table").count() == 5
-    spark.sql("DROP TABLE kept_table")
+    spark.sql("DROP VIEW kept_table")
 
 
 def test_other_gender_values_do_not_hide_a_label(spark):
     rows = [(1, "289", "Male"), (1, "289", None), (2, "289", "Female"), (2, "289", "Male"), (3, "289", "Female"), (3, "289", "n/a")]
     got = gender_labels(spark.createDataFrame(rows, "person_id long, month_id string, gender string")).collect()
     assert sorted((r.person_id, r.label) for r in got) == [(1, 0.0), (3, 1.0)]
+
+
+def test_table_of_another_kind_and_shape_gives_way_in_one_step(spark, scratch):
+    spark.sql(f"CREATE TABLE old_table USING parquet LOCATION '{scratch}/old' AS SELECT 1 AS id")
+    rows = spark.range(6).select("id", (F.col("id") % 3).alias("month_num"), F.lit("x").alias("note"))
+    stored = refresh_table(rows, "old_table", f"{scratch}/new", "it's new", {"quality": "silver"}, partition_by=["month_num"])
+    assert stored.columns == spark.table("old_table").columns == ["id", "month_num", "note"]
+    month = stored.where("month_num = 1")
+    scan = month._jdf.queryExecution().executedPlan().toString()
+    assert month.count() == 2 and "PartitionFilters: [" in scan and "(month_num" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    refresh_table(rows.select("note"), "old_table", f"{scratch}/new")
+    assert spark.table("old_table").columns == ["note"]
+    assert [r.tableName for r in spark.sql("SHOW TABLES LIKE 'old_table*'").collect() if not r.isTemporary] != []
+    assert len(spark.sql("SHOW TABLES LIKE 'old_table_files_*'").collect()) == 1
+    spark.sql("DROP VIEW old_table")

@@ -78,20 +78,16 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License."""
 _MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
-# Addresses of the Free Software Foundation in its licences over the years.
-_ADDRESS = re.compile(r"51 Franklin Street, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
-_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
-              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
 
 
 def _full_texts() -> list[tuple[str, str]]:
-    """Whole licences, also without the appendix on how to apply them, with usual titles and former addresses."""
+    """Whole licences, also without the appendix on how to apply them, and with usual titles."""
     found = [("MIT", _MIT), ("ISC", _ISC)]
     for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
         text = path.read_text("utf-8")
         terms = re.match(r"(?s).*END OF TERMS AND CONDITIONS", text)
         for version in [text] + ([terms[0], terms[0].removesuffix("END OF TERMS AND CONDITIONS")] if terms else []):
-            found += [(path.stem, x) for x in dict.fromkeys([version] + [_ADDRESS.sub(x, version) for x in _ADDRESSES])]
+            found.append((path.stem, version))
     for name, text in found[:]:
         if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
             bodies = dict.fromkeys([text, re.sub(r"(?m)^\s*\d\. ", "", text)])
@@ -114,9 +110,22 @@ def _notices() -> list[tuple[str, str]]:
 KNOWN = _full_texts() + _notices()
 
 
+# A copyright notice: the word or sign, a year or its placeholder, and the holder up to the end of the line or sentence or to
+# the words that usually follow.  A full stop behind an initial or a kind of company doesn't end it.
+_NOTICE = (r"(?:copyright\s*(?:\(c\)|©)?|\(c\)|©)[\s,:]*(?:(?:19|20)\d\d|[<\[{(]\s*(?:yyyy|years?|dates?)\b)"
+           r"(?:[^\n.]|\.(?!\s|$)|(?<=\b(?:inc|ltd|co|corp|llc|[a-z]))\.)*?"
+           r"(?=\n|$|\.\s|all rights reserved|everyone is permitted|permission (?:is|to)\b|redistribution and use|licen[sc]ed under|this (?:program|library|software) )")
+# Addresses of the Free Software Foundation in its licences over the years.
+_ANY_ADDRESS = (r"(?:51\s+franklin\s+st(?:reet)?,\s+fifth\s+floor,\s+boston|59\s+temple\s+place,?\s+(?:-\s+)?suite\s+330,\s+boston|"
+                r"675\s+mass\s+ave,\s+cambridge),?\s+ma\s+\d{5}(?:-\d{4})?,?(?:\s+usa)?")
+
+
 def canonical(text: Column) -> Column:
-    """A text without what makes no difference between licences; null if nothing is left."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[\s\p{Punct}]*(?:copyright\b(?!\s+(?:holder|owner|notice))|\(c\)|©).*$", "")
+    """A text without what makes no difference between licences; null if nothing is left.
+
+    How its paragraphs are broken into lines makes none.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), _ANY_ADDRESS, ""), _NOTICE, "")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))

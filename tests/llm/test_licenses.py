@@ -35,3 +35,16 @@ def test_common_licences_and_notices(spark):
     rows = spark.createDataFrame([(i, x) for i, (x, _) in enumerate(want)], "number int, text string")
     got = {r.number: r.license for r in find_licenses(rows, spark.createDataFrame(KNOWN, "name string, text string")).collect()}
     assert [got[i] for i in range(len(want))] == [name for _, name in want]
+
+
+def test_line_breaks_make_no_difference_and_changed_terms_do(spark):
+    full = {x.stem: x.read_text("utf-8") for x in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    joined = [(name, "\n\n".join(" ".join(part.split()) for part in text.split("\n\n"))) for name, text in full.items()]
+    apache, gpl = full["Apache-2.0"], full["GPL-3.0-only"]
+    assert "(c) You must retain" in apache
+    # Licences changed for the test.
+    changed = [apache.replace("(c) You must retain", "(c) You may drop"), gpl.replace("Copyright (C) 2007", "Nobody may use this. Copyright (C) 2007"),
+               licenses.KNOWN[0][1] + " Copyright 2020 Some One. You must pay for it.", "Copyright 2020 J. Doe, Inc.\nYou must pay.\n" + licenses.KNOWN[0][1]]
+    rows = spark.createDataFrame([*joined, *((None, x) for x in changed)], "want string, text string")
+    got = find_licenses(rows, spark.createDataFrame(KNOWN, "name string, text string")).select("want", "license").collect()
+    assert [tuple(r) for r in got if r.want != r.license] == [] and len(got) == len(joined) + 4

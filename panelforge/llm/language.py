@@ -50,12 +50,12 @@ def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
     return found.orderBy(label, "code").select(*rows.columns)
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> tuple[ConvNet, list[str]]:
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> tuple[ConvNet | None, list[str]]:
     """Learn the languages in column ``lang``; returns the network and its languages.
 
     Uses at most ``sample`` texts of each language, and of each text
     :data:`SAMPLE_WINDOWS` windows spread over its length.  Rows with a null
-    text or language are left out.
+    text or language are left out.  Without any others there are no languages and no network.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null")
     places = [F.expr(f"substring(text, 1 + int(greatest(char_length(text) - {WINDOW}, 0) * {i / max(1, SAMPLE_WINDOWS - 1)}D), {WINDOW})")
@@ -63,7 +63,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
     rows = sample_per_label(rows, "lang", sample).select("lang", F.explode(F.array_distinct(F.array(*places))).alias("text")).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
-        raise ValueError("there is no labelled text to learn from")
+        return None, []
     target = np.searchsorted(languages, rows["lang"].to_pylist())
     windows = []
     for _, data, offsets in text_slices(rows["text"]):
@@ -75,11 +75,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
     return net, languages
 
 
-def predictor(net: ConvNet, languages: list[str]):
+def predictor(net: ConvNet | None, languages: list[str]):
     """Column function from texts to ``lang`` and ``score``, its mean probability.
 
     Every byte of a text counts.  A text that is null or has no letter gives
-    language ``und`` with score 0.
+    language ``und`` with score 0; so does every text if no language was learnt.
     """
     def predict(texts: pa.Array) -> pa.Array:
         chances = []
@@ -99,7 +99,7 @@ def predictor(net: ConvNet, languages: list[str]):
 
     def column(text: Column) -> Column:
         nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-        return F.when(text.rlike(r"\p{L}"), function(text)).otherwise(nothing)
+        return nothing if net is None else F.when(text.rlike(r"\p{L}"), function(text)).otherwise(nothing)
 
     return column
 

@@ -119,14 +119,17 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: s
 
     Uses at most ``sample`` texts of either kind, and draws first thresholds from
     a part of them; :func:`calibrate` draws them from all texts.  Rows with a null
-    text or label are left out; a null language is one of its own.
+    text or label are left out; a null language is one of its own.  With nothing to
+    learn from, the model gives every text one score below 0.5.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.col(lang).alias("lang"))
     rows = sample_per_label(rows.where("text is not null and toxic in (0, 1)"), "toxic", sample)
     rows = rows.select("toxic", "lang", F.xxhash64("text").alias("order"), F.arrow_udf(_numbers, "array<int>")("text").alias("words")).toArrow()
     rows = rows.sort_by([("order", "ascending")]).combine_chunks()
     if not rows.num_rows:
-        raise ValueError("there is no labelled text to learn from")
+        net = ConvNet(BUCKETS, 2, WIDTHS, FILTERS, 2, WINDOW)
+        net.weights[:], net.bias[:] = 0, 0
+        return ToxicityModel(net, np.ones(1))
     target = rows["toxic"].to_numpy() == 1
     names, spoken = np.unique([x or "" for x in rows["lang"].to_pylist()], return_inverse=True)
     words = rows["words"].combine_chunks()

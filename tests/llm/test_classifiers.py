@@ -58,7 +58,16 @@ def test_thresholds_come_from_all_labelled_texts(spark, root):
 
 def test_nothing_to_learn_from(spark, root):
     documents = spark.read.parquet(f"{root}/documents.parquet").withColumn("toxic", F.lit(None).cast("int"))
-    with pytest.raises(ValueError):
-        toxicity.train(documents)
-    with pytest.raises(ValueError):
-        language.train(documents.limit(0))
+    scores = {r[0] for r in documents.select(toxicity.scorer(toxicity.train(documents))(F.col("text"))).collect()}
+    assert len(scores) == 1 and 0 < scores.pop() < 0.5
+    assert language.train(documents.limit(0)) == (None, [])
+
+
+def test_empty_tables(spark, root, tmp_path):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert language.document_languages(spark, str(tmp_path)).count() == 0
+    assert toxicity.document_toxicity(spark, str(tmp_path)).count() == 0
+    spark.read.parquet(f"{root}/documents.parquet").drop("lang").selectExpr("*", "string(null) AS lang").write.parquet(f"{tmp_path}/some/documents.parquet")
+    found = language.document_languages(spark, f"{tmp_path}/some")
+    assert {(r.lang_pred, r.score) for r in found.collect()} == {("und", 0.0)}

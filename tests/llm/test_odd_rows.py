@@ -23,7 +23,7 @@ def tables(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES[1:-1])
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES[:-1])
 def test_stages_keep_columns_and_take_odd_rows(spark, tables, name, stage):
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     kept = stage(spark, documents, tables)

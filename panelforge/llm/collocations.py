@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from ..operators.ranking import top_k_per_group
 from .stages import store, use_small_batches
 from .words import byte_class, mix, split_words
 
@@ -307,8 +307,7 @@ def find_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
              .groupBy("lang", F.array_join(F.slice(words, F.col("from"), F.col("length")), " ").alias("phrase"))
              .agg(F.max("a").alias("around")))
     kept = scored.join(inner, ["lang", "phrase"], "left").where("around is null or around < a")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (top_k_per_group(kept, ["lang"], [F.desc("cut.score"), F.desc("a"), F.col("phrase")], top, tiebreak="phrase")
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 

@@ -145,11 +145,12 @@ class LiveTable:
         entry = (batch, attempt, *map(list, (sources, damaged, replaced_attempts, replaced_files)))
         self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.path}/{COMMITS}")
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add ``rows`` in one step."""
+    def append(self, rows: DataFrame, rebalance: bool = True) -> View:
+        """Add ``rows`` in one step; returns a view of these rows alone."""
         batch, attempt = f"append-{uuid.uuid4().hex}", new_attempt()
         self.write(rows, batch, attempt, rebalance)
         self.commit(batch, attempt)
+        return View(frozenset([attempt]))
 
     def replace(self, rows: DataFrame) -> None:
         """Show ``rows`` instead of all that was in view, in one step."""
@@ -233,7 +234,7 @@ class LiveTable:
         view = self.view()
         return [(a, None) for a in sorted(view.committed - view.attempts)] + [(_attempt_of(f), f) for f in sorted(view.hidden)]
 
-    def publish(self, name: str, comment: str, properties: dict[str, str]) -> None:
+    def publish(self, name: str, comment: str, properties: dict[str, str], view: View | None = None) -> None:
         """Let SQL users query the rows in view as ``name``, which switches in one step.
 
         The name is a view on the table's files with the attempts in view spelt out, so
@@ -243,7 +244,7 @@ class LiveTable:
         space, dot, own = name.rpartition(".")
         own = own.strip("`")
         files = f"{space}{dot}`{own}_files_{zlib.crc32((self.path + self.schema.json()).encode()):08x}`"
-        view = self.view()
+        view = view or self.view()
         if view.attempts:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.stored_schema.fields)
             parts = ", ".join(f"`{c}`" for c in (*self.partition_by, *TAGS))

@@ -7,10 +7,10 @@ trie is full, whole subtrees leave it as sorted runs, whose sums per phrase are
 merged behind the shuffle.
 
 Most word sequences of a corpus occur once or twice.  A phrase can't be more
-frequent than its words and word pairs, so these are counted first, by hash, and
-paths end where a rare pair begins.  What the tasks need to know of them is a
-bitmap of at most 128 MB.  It may take a rare pair for a frequent one, which costs
-work, but it misses none, so no count is wrong.
+frequent than the words, pairs and triples in it, so these are counted first, by
+hash, and paths end where a rare one begins.  What the tasks need to know of each
+are bitmaps of at most 128 MB.  They may take a rare pair for a frequent one, which
+costs work, but they miss none, so no count is wrong.
 """
 
 from __future__ import annotations
@@ -39,10 +39,12 @@ WORDS = ~(BREAKS | byte_class((0x20, 0x20), (0x09, 0x09)))
 
 # Bits of a bitmap for each code in it, and exponents of its least and largest size in bits.
 _BITS_EACH, _LEAST_BITS, _MOST_BITS = 16, 15, 30
+# Words, pairs and triples are counted before the phrases.
+COUNTED_FIRST = 3
 # Codes that a task gathers before it combines them.
-_GATHERED = 4_000_000
+_GATHERED = 1_500_000
 # Phrases in a container before it bursts, in a trie before it spills, and in a run.
-BURST, FULL, RUN = 16_384, 600_000, 100_000
+BURST, FULL, RUN = 16_384, 300_000, 50_000
 
 
 class _Node(dict):
@@ -144,19 +146,24 @@ class CodeSet:
 
 
 class _Slice:
-    """The words of some texts with codes of each word and each pair of neighbours, which differ by language."""
+    """The words of some texts with a code for each, which differs by language."""
 
     def __init__(self, words, seeds: np.ndarray):
         self.words, rows = words, words.rows
         piece = np.cumsum(BREAKS[words.data])[words.starts] if len(rows) else rows
         self.rows, self.joined = rows, (rows[1:] == rows[:-1]) & (piece[1:] == piece[:-1])
         self.ones = mix(words.hashes ^ seeds[rows])
-        self.pairs = mix(self.ones[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.ones[1:])
 
-    def links(self, known: CodeSet) -> np.ndarray:
-        """Whether a word and the next one stand in one piece and are both ``known``."""
-        own = known.has(self.ones)
-        return self.joined & own[1:] & own[:-1]
+    def follow(self, known: list[CodeSet]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Whether each run of one word, of two words and so on is ``known``; and codes of the runs, a word longer, made up of known ones."""
+        codes, whole, found = self.ones, np.ones(len(self.ones), bool), []
+        for level in known:
+            found.append(whole & level.has(codes))
+            whole = found[-1][1:] & found[-1][:-1]
+            if len(found) == 1:
+                whole &= self.joined
+            codes = mix(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.ones[len(found):])
+        return found, codes[whole]
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
@@ -173,15 +180,15 @@ def _combined(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     return every[first], np.add.reduceat(amounts, first) if len(every) else amounts
 
 
-def _count_codes(known: Broadcast | None):
-    """Arrow function from texts to counts of word codes or, given the frequent words, of their pairs."""
+def _count_codes(known: list[Broadcast]):
+    """Arrow function from texts to counts of word codes or, given the frequent words, of their pairs, and so on."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts, gathered = [], [], 0
         out = lambda: pa.RecordBatch.from_arrays(
             [pa.array(x.view(np.int64)) for x in _combined(codes, counts)], ["code", "n"])
         for batch in batches:
             for part in _slices(batch):
-                found, times = np.unique(part.pairs[part.links(known.value)] if known else part.ones, return_counts=True)
+                found, times = np.unique(part.follow([x.value for x in known])[1], return_counts=True)
                 codes.append(found)
                 counts.append(times)
                 gathered += len(found)
@@ -194,9 +201,9 @@ def _count_codes(known: Broadcast | None):
     return count
 
 
-def _frequent(texts: DataFrame, least: int, known: Broadcast | None, label: str) -> Broadcast:
+def _frequent(texts: DataFrame, least: int, known: list[Broadcast]) -> Broadcast:
     codes = texts.mapInArrow(_count_codes(known), "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    return texts.sparkSession.sparkContext.broadcast(CodeSet.of(store(codes.where(F.col("n") >= least).select("code"), label)))
+    return texts.sparkSession.sparkContext.broadcast(CodeSet.of(store(codes.where(F.col("n") >= least).select("code"), "frequent-runs")))
 
 
 class _Names:
@@ -221,7 +228,7 @@ class _Names:
         return numbers
 
 
-def _count_phrases(words_known: Broadcast, pairs_known: Broadcast, longest: int):
+def _count_phrases(frequent: list[Broadcast], longest: int):
     """Arrow function from texts to counts of their phrases; an empty phrase counts all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, names, languages = PhraseTrie(1 + longest), _Names(), {}
@@ -239,14 +246,15 @@ def _count_phrases(words_known: Broadcast, pairs_known: Broadcast, longest: int)
             for part in _slices(batch):
                 if not len(part.ones):
                     continue
-                known, links = words_known.value.has(part.ones), part.links(words_known.value)
-                links = np.append(links & pairs_known.value.has(part.pairs), np.zeros(longest, bool))
+                known, *runs = part.follow([x.value for x in frequent])[0]
+                runs = [np.append(x, np.zeros(longest + 1, bool)) for x in runs]
                 # Places of the words on each path, and a code of the path.
                 start = np.arange(len(known))
                 places, on = [np.where(known, start, -1)], known
                 codes = np.where(known, part.ones, spoken[part.words.first_row + part.rows].astype(np.uint64))
                 for step in range(1, longest):
-                    on = on & links[start + step - 1]
+                    for back, run in enumerate(runs[:step], 1):  # the pair, triple and so on that end here
+                        on = on & run[start + step - back]
                     places.append(np.where(on, start + step, -1))
                     codes = np.where(on, mix(codes * np.uint64(0xD6E8FEB86659FD93) + part.ones[places[-1]]), codes)
                 _, first, times = np.unique(codes, return_index=True, return_counts=True)
@@ -271,9 +279,10 @@ def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang",
     use_small_batches(documents.sparkSession)
     tongue = F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE))
     texts = documents.where(F.col(text) > "").select(tongue.alias("lang"), F.xxhash64(tongue).alias("seed"), F.col(text).alias("text"))
-    words = _frequent(texts, least, None, "frequent-words")
-    pairs = _frequent(texts, least, words, "frequent-pairs")
-    counts = texts.mapInArrow(_count_phrases(words, pairs, longest), "lang string, phrase string, n bigint")
+    frequent: list[Broadcast] = []
+    for _ in range(min(longest, COUNTED_FIRST)):
+        frequent.append(_frequent(texts, least, frequent[:]))
+    counts = texts.mapInArrow(_count_phrases(frequent, longest), "lang string, phrase string, n bigint")
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 

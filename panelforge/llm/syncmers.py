@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 RUN = 5
+# The bits of an anchor that hold its place.
+_PLACE = 0xFFFFFFFF
 
 
 def let(value: Column, body) -> Column:
@@ -53,25 +55,76 @@ def anchors(text: Column) -> Column:
     return F.transform(fingerprint(text), lambda x: F.shiftright(x, 32).cast("int"))
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of anchors that two texts have in common at the same place, from 0 to 1, told from their fingerprints.
+def _matches(one: Column, other: Column) -> Column:
+    """Places of equal anchors in two fingerprints, in order; each is 32 bits of ``one`` above 32 bits of ``other``.
 
-    Places are the same if they are as far from the first word or as far from the
-    last anchor.  So what surrounds an inserted or deleted passage still agrees,
-    and a passage that was moved doesn't.  Two texts without anchors are alike.
+    Of several equal anchors, the nearest in place is the partner.
     """
-    last = lambda print_: F.coalesce(F.get(print_, F.size(print_) - 1).bitwiseAND(0xFFFFFFFF), F.lit(0))
+    # Both fingerprints in one order by hash and place; the last bit tells them apart.
+    mixed = F.sort_array(F.concat(F.transform(one, lambda x: x + x.bitwiseAND(_PLACE)),
+                                  F.transform(other, lambda x: x + x.bitwiseAND(_PLACE) + 1)))
+
+    def of_mixed(anchors: Column) -> Column:
+        def partner(x: Column, i: Column) -> Column:
+            def distance(y: Column) -> Column:
+                return F.when((F.shiftright(x, 32) == F.shiftright(y, 32)) & (y.bitwiseAND(1) == 1), F.abs(y - x))
+
+            before, after = F.get(anchors, i - 1), F.get(anchors, i + 1)
+            nearest = F.when(distance(before) < F.coalesce(distance(after), F.lit(_PLACE)), before).when(distance(after).isNotNull(), after)
+            return F.when(x.bitwiseAND(1) == 0, F.shiftleft(F.shiftright(x.bitwiseAND(_PLACE), 1), 32)
+                          + F.shiftright(nearest.bitwiseAND(_PLACE), 1))
+
+        return F.sort_array(F.filter(F.transform(anchors, partner), lambda x: x.isNotNull()))
+
+    return let(mixed, of_mixed)
+
+
+def _in_order(matches: Column) -> Column:
+    """The greatest number of matches whose order is the same in both texts."""
+    shift = lambda x: x.bitwiseAND(_PLACE) - F.shiftright(x, 32)
+
+    def of_starts(starts: Column) -> Column:
+        """Stretches without an insertion or deletion: where they begin and end in the other text, and their matches."""
+        def stretch(start: Column, i: Column) -> Column:
+            stop = F.coalesce(F.get(starts, i + 1), F.size(matches))
+            return F.struct(F.get(matches, start).bitwiseAND(_PLACE).alias("first"),
+                            F.get(matches, stop - 1).bitwiseAND(_PLACE).alias("last"), (stop - start).alias("size"))
+
+        return F.transform(starts, stretch)
 
-    def share(shift: Column) -> Column:
-        def of_common(common: Column) -> Column:
-            in_other = F.size(F.array_union(common["start"], common["end"]))
-            in_one = F.size(F.array_union(common["start"], F.transform(common["end"], lambda x: x - shift)))
-            return 2 * F.least(in_one, in_other) / (F.size(one) + F.size(other))
+    # The best chains of stretches so far: one that ends later than another has more matches.
+    chain = lambda last, size: F.struct(last.alias("last"), size.cast("int").alias("size"))
 
-        return let(F.struct(F.array_intersect(one, other).alias("start"),
-                            F.array_intersect(F.transform(one, lambda x: x + shift), other).alias("end")), of_common)
+    def extend(best: Column, own: Column) -> Column:
+        top, chains = best["top"], best["chains"]
+        behind = F.aggregate(chains, F.lit(0), lambda most, x: F.when(x["last"] < own["first"], F.greatest(most, x["size"])).otherwise(most))
 
-    return F.when(F.size(one) + F.size(other) == 0, 1.0).otherwise(let(last(other) - last(one), share))
+        def among_others(new: Column) -> Column:
+            kept = F.filter(chains, lambda x: (x["last"] < new["last"]) | (x["size"] > new["size"]))
+            useless = F.exists(chains, lambda x: (x["last"] <= new["last"]) & (x["size"] >= new["size"]))
+            return F.when(useless, best).otherwise(F.struct(
+                F.when(new["size"] > top["size"], new).otherwise(top).alias("top"), F.array_append(kept, new).alias("chains")))
+
+        def at_end(new: Column) -> Column:
+            return F.struct(new.alias("top"), F.array_append(chains, new).alias("chains"))
+
+        return F.when(own["first"] > top["last"], let(chain(own["last"], top["size"] + own["size"]), at_end)).otherwise(
+            let(chain(own["last"], behind + own["size"]), among_others))
+
+    starts = F.filter(F.transform(matches, lambda x, i: F.when((i == 0) | (shift(x) != shift(F.get(matches, i - 1))), i)), lambda i: i.isNotNull())
+    none = chain(F.lit(-1).cast("bigint"), F.lit(0))
+    return F.aggregate(let(starts, of_starts), F.struct(none.alias("top"), F.array(none).alias("chains")), extend, lambda best: best["top"]["size"])
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """Share of anchors that two texts have in common in the same order, from 0 to 1, told from their fingerprints.
+
+    Places may shift along the texts, so what lies before, between and after
+    insertions and deletions agrees.  Of passages that changed places, only those
+    that keep their order count.  Two texts without anchors are alike.
+    """
+    return (F.when(F.size(one) + F.size(other) == 0, 1.0).when(one == other, 1.0)
+            .otherwise(2 * let(_matches(one, other), _in_order) / (F.size(one) + F.size(other))))
 
 
 def readable(print_: Column) -> Column:
@@ -91,7 +144,8 @@ def with_next(rows: DataFrame, order: str, columns: list[str], ranges: int) -> D
     borders = sorted(set(found or []))
     edges = F.array(*map(F.lit, borders)) if borders else F.array().cast(f"array<{dict(rows.dtypes)[order]}>")
     last, place = F.lit(len(borders)), F.struct
-    own = F.coalesce(F.size(F.filter(edges, lambda x: x <= F.col(order))), last)
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(borders).bit_length())))) if borders else F.array().cast("array<int>")
+    own = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) <= F.col(order), at + step).otherwise(at))
     own = F.when(F.col(order).isNull(), last).otherwise(own)
     at_border = F.get(edges, F.col("__range") - 1) == F.col(order)
     before = F.when(F.col("__range") == 1, last).otherwise(F.col("__range") - 1)

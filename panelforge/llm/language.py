@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from .convnet import ConvNet, cut_windows
 from .stages import store, use_small_batches
-from .words import text_slices
+from .words import list_array, text_slices
 
 WINDOW = 240  # bytes
 WIDTHS = (2, 4, 6)
 FILTERS = 16
 EPOCHS = 6
-# Labelled texts per language to train on, and windows of each.
+# Labelled texts per language to train on, and windows of all of these together.
 SAMPLE = 1500
-SAMPLE_WINDOWS = 4
+SAMPLE_WINDOWS = 16_000
 UNKNOWN = "und"
 
 # Bytes in lower case; 0 is padding.
@@ -50,28 +50,36 @@ def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
     return found.orderBy(label, "code").select(*rows.columns)
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> tuple[ConvNet | None, list[str]]:
+def _cut(texts: pa.Array) -> pa.Array:
+    """All windows of each text."""
+    found, counts = [], []
+    for _, data, offsets in text_slices(texts):
+        windows, first = cut_windows(data, offsets, WINDOW)
+        found += [x.tobytes() for x in windows]
+        counts.append(np.diff(np.append(first, len(windows))))
+    return list_array(pa.array(found, pa.binary()), np.concatenate(counts))
+
+
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE,
+          windows: int = SAMPLE_WINDOWS) -> tuple[ConvNet | None, list[str]]:
     """Learn the languages in column ``lang``; returns the network and its languages.
 
-    Uses at most ``sample`` texts of each language, and of each text
-    :data:`SAMPLE_WINDOWS` windows spread over its length.  Rows with a null
-    text or language are left out.  Without any others there are no languages and no network.
+    Uses at most ``sample`` texts of each language, and of all windows of these
+    at most ``windows``, picked by their hashes wherever in a text they lie.  Rows
+    with a null text or language are left out.  Without any others there are no
+    languages and no network.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null")
-    places = [F.expr(f"substring(text, 1 + int(greatest(char_length(text) - {WINDOW}, 0) * {i / max(1, SAMPLE_WINDOWS - 1)}D), {WINDOW})")
-              for i in range(SAMPLE_WINDOWS)]
-    rows = sample_per_label(rows, "lang", sample).select("lang", F.explode(F.array_distinct(F.array(*places))).alias("text")).toArrow()
+    rows = sample_per_label(rows, "lang", sample).select("lang", F.explode(F.arrow_udf(_cut, "array<binary>")("text")).alias("text"))
+    rows = sample_per_label(store(rows, "windows"), "lang", windows).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return None, []
     target = np.searchsorted(languages, rows["lang"].to_pylist())
-    windows = []
-    for _, data, offsets in text_slices(rows["text"]):
-        own, first = cut_windows(_SYMBOLS[data], offsets, WINDOW)
-        windows.append(own[first])
-    windows = np.concatenate(windows)
+    own = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8).reshape(-1, WINDOW)
+    own = np.where(own > 0, _SYMBOLS[own], 0)
     net = ConvNet(256, 8, WIDTHS, FILTERS, len(languages), WINDOW)
-    net.fit(windows, np.arange(len(windows)), lambda chosen, out: softmax(out) - np.eye(len(languages))[target[chosen]], EPOCHS)
+    net.fit(own, np.arange(len(own)), lambda chosen, out: softmax(out) - np.eye(len(languages))[target[chosen]], EPOCHS)
     return net, languages
 
 

@@ -34,8 +34,8 @@ SAMPLE = 4000
 # Of these, every so many is kept for the thresholds, so that there are some if all labelled texts are in the sample.
 CALIBRATE = 4
 FALSE_ALARM = 3
-# Texts of a language, toxic and not, from which a threshold of its own is drawn.
-OWN_THRESHOLD = 20
+# With so many texts of either kind, a threshold lies halfway between what they say and what is known without them.
+HALFWAY = 20
 # Logits are counted in steps of one part in so many, up to a limit on either side.
 STEPS = 50
 FARTHEST = 100
@@ -97,12 +97,18 @@ class ToxicityModel:
     learnt: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def set_thresholds(self, logits: np.ndarray, heard: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> None:
-        """Draw thresholds from texts with known toxicity; languages with few of them share one."""
-        self.thresholds[:] = best_threshold(logits, toxic, counts)
-        for number in range(len(self.thresholds)):
-            own = heard == number
-            if min(counts[own & toxic].sum(), counts[own & ~toxic].sum()) >= OWN_THRESHOLD:
-                self.thresholds[number] = best_threshold(logits[own], toxic[own], counts[own])
+        """Draw thresholds from texts with known toxicity.
+
+        That of all texts is drawn towards the network's own, which is 0, and that of
+        each language towards that of all texts; the more texts there are, the less.
+        """
+        def drawn(own: np.ndarray, known: float) -> float:
+            texts = min(counts[own & toxic].sum(), counts[own & ~toxic].sum())
+            found = best_threshold(logits[own], toxic[own], counts[own]) if texts else known
+            return known + (found - known) * texts / (texts + HALFWAY)
+
+        common = drawn(np.ones(len(logits), bool), 0.0)
+        self.thresholds[:] = [drawn(heard == number, common) for number in range(len(self.thresholds))]
 
     def logits(self, windows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Toxicity logit and language number of each text."""
@@ -141,8 +147,8 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: s
         sizes = (stop - first)[chosen]
         return windows[np.concatenate([np.arange(first[i], stop[i]) for i in chosen])], np.cumsum(sizes) - sizes
 
-    held = np.arange(len(target)) % CALIBRATE == CALIBRATE - 1 if len(target) >= 10 * CALIBRATE else np.ones(len(target), bool)
-    learnt = np.flatnonzero(~held) if not held.all() else np.arange(len(target))
+    held = np.arange(len(target)) % CALIBRATE == CALIBRATE - 1
+    learnt = np.flatnonzero(~held)
     truth, speech = target[learnt], np.eye(len(names))[spoken[learnt]]
     def slope(chosen: np.ndarray, out: np.ndarray) -> np.ndarray:
         wrong = 1 / (1 + np.exp(-np.clip(out[:, :1], -50, 50))) - truth[chosen, None]
@@ -154,7 +160,8 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", lang: s
     net.fit(seen, begins, slope, max(EPOCHS, LEAST_BATCHES * BATCH // len(learnt)), BATCH, caution=1e-2)
     model = ToxicityModel(net, np.zeros(len(names)), rows["order"].to_numpy()[learnt])
     kept = np.flatnonzero(held)
-    model.set_thresholds(*model.logits(*part(kept)), target[kept], np.ones(len(kept), np.int64))
+    if len(kept):
+        model.set_thresholds(*model.logits(*part(kept)), target[kept], np.ones(len(kept), np.int64))
     return model
 
 

@@ -13,15 +13,16 @@ of the last round that has any, namely that of the least name.
 2. Only windows at the remaining anchors, near the ends of repeats, are compared
    one by one.
 
-Counts are combined before each shuffle, and what comes back is joined, not
-grouped, so that a passage in a third of all texts is spread over many tasks.
+Counts are combined before each shuffle and stored before they are joined with
+their passages again, so that Spark can spread a passage in a third of all texts
+over many tasks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .stages import store, use_small_batches
@@ -31,6 +32,12 @@ WINDOW = 35
 ROUNDS = 6
 # Longest symbol, as a share of the window.
 _LONGEST = 0.4
+# Columns that stand for a text: 128 bits of hashes.
+_KEY = ["code", "more"]
+
+
+def _key(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias("code"), F.xxhash64(F.lit(1), text).alias("more")]
 
 
 def _levels(hashes: np.ndarray, offsets: np.ndarray, window: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -154,29 +161,29 @@ def find_repeats(documents: DataFrame, text: str = "text", window: int = WINDOW)
     """Windows of ``window`` words that occur more than once in the corpus.
 
     Words are what white space separates, unchanged.  Returns a row for each
-    distinct text that has such windows: ``code`` (the text's XXH64 hash) and
-    ``repeats``, groups of windows given by the first one's ``start`` and their
-    number ``size``.  Repeated rows count as occurrences of their own; null and
+    distinct text that has such windows: ``code`` and ``more`` (two XXH64
+    hashes of the text) and ``repeats``, groups of windows given by the first
+    one's ``start`` and their number ``size``.  Repeated rows count as occurrences of their own; null and
     short texts have no windows.
     """
-    texts = documents.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("code"), F.col(text).alias("text"))
-    groups = texts.select("code", F.explode(_anchors(window)("text")).alias("group")).select("code", "group.*")
-    shared = (groups.groupBy("name").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
-              .where("n > 1").select("name", (F.col("a") == F.col("b")).alias("settled")))
+    texts = documents.where(F.col(text).isNotNull()).select(*_key(F.col(text)), F.col(text).alias("text"))
+    groups = texts.select(*_KEY, F.explode(_anchors(window)("text")).alias("group")).select(*_KEY, "group.*")
+    shared = store(groups.groupBy("name").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
+                   .where("n > 1").select("name", (F.col("a") == F.col("b")).alias("settled")), "shared")
     place = F.struct("start", "size")
     found = store(
-        groups.drop("around").join(shared, "name").groupBy("code").agg(
+        groups.drop("around").join(shared, "name").groupBy(*_KEY).agg(
             F.collect_set(F.when(F.col("settled"), place)).alias("settled"),
             F.collect_set(F.when(~F.col("settled"), place)).alias("open")), "anchors")
 
     windows = store(
-        texts.join(found.where(F.size("open") > 0).select("code", "open"), "code")
-        .select("code", F.explode(_windows(window)("text", "open")).alias("window")).select("code", "window.*"), "windows")
-    repeated = windows.groupBy("one", "two").count().where("count > 1").drop("count")
-    singly = windows.join(repeated, ["one", "two"], "left_semi").groupBy("code").agg(
+        texts.join(found.where(F.size("open") > 0).select(*_KEY, "open"), _KEY)
+        .select(*_KEY, F.explode(_windows(window)("text", "open")).alias("window")).select(*_KEY, "window.*"), "windows")
+    repeated = store(windows.groupBy("one", "two").count().where("count > 1").drop("count"), "repeated")
+    singly = windows.join(repeated, ["one", "two"], "left_semi").groupBy(*_KEY).agg(
         F.transform(F.collect_set("start"), lambda x: F.struct(x.alias("start"), F.lit(1).alias("size"))).alias("repeats"))
-    return store(found.where(F.size("settled") > 0).select("code", F.col("settled").alias("repeats")).unionByName(singly)
-                 .groupBy("code").agg(F.flatten(F.collect_list("repeats")).alias("repeats")), "repeats")
+    return store(found.where(F.size("settled") > 0).select(*_KEY, F.col("settled").alias("repeats")).unionByName(singly)
+                 .groupBy(*_KEY).agg(F.flatten(F.collect_list("repeats")).alias("repeats")), "repeats")
 
 
 def _without(window: int):
@@ -220,8 +227,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", window: int = WINDO
     first one too.  A null text counts as empty; no row is dropped.
     """
     repeats = find_repeats(documents, text, window)
-    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(text).alias("code"))
-    return rows.join(repeats, "code", "left").select(
+    rows = documents.select(F.struct("*").alias("document"), *_key(F.col(text)))
+    return rows.join(repeats, _KEY, "left").select(
         "document", _without(window)(F.col("document")[text], "repeats").alias("result"))
 
 

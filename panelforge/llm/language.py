@@ -22,7 +22,7 @@ FILTERS = 16
 EPOCHS = 6
 # Labelled texts per language to train on, and windows of all of these together.
 SAMPLE = 1500
-SAMPLE_WINDOWS = 16_000
+SAMPLE_WINDOWS = 6000
 UNKNOWN = "und"
 
 # Bytes in lower case; 0 is padding.

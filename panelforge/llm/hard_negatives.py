@@ -182,7 +182,8 @@ def _best(anchors: DataFrame, blocks: DataFrame, keep: int, same_label: bool, sc
     packed = packed.toDF("anchor_ids", "anchor_labels", "anchor_vectors", "anchor_limits").withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     dealt = blocks.withColumn("lane", F.pmod(F.xxhash64(F.get("ids", F.lit(0))), F.lit(lanes)).cast("int")).repartition(lanes, "lane")
-    found = packed.join(dealt, "lane").mapInArrow(
+    # Each lane gets a copy of all anchors, which Spark leaves out when it estimates their size; they must never be broadcast.
+    found = packed.hint("merge").join(dealt, "lane").mapInArrow(
         _search(keep, same_label, scale), "anchor bigint, slot int, score bigint, id bigint")
     order = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id")
     return found.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= keep).drop("place")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm.hard_negatives import mine_hard_negatives, products
+from panelforge.llm.hard_negatives import _best, mine_hard_negatives, products
 
 SCHEMA = "id long, label int, vector array<float>, anchor_id string"
 
@@ -53,3 +53,11 @@ def test_products_are_exact_at_every_size():
         one = np.array([[size, 3.0], [-size, 1.0]])
         assert products(one, one).tolist() == [[size**2 + 9, 3 - size**2], [3 - size**2, size**2 + 1]]
     assert products(np.array([[1e200]]), np.array([[1e200], [-1.0]])).tolist() == [[2**63 - 1, -(2**63)]]
+
+
+def test_copies_of_anchors_are_never_broadcast(spark):
+    anchors = spark.range(1, 2).selectExpr("id", "1L label", "array(1d) vector", "array(9L, 0L) limits")
+    blocks = spark.range(1, 4).selectExpr("array(id) ids", "array(1L) labels", "array(array(double(id))) vectors")
+    found = _best(anchors, blocks, 1, True, 1)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 0, 3, 3)]

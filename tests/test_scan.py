@@ -92,3 +92,10 @@ def test_schema_from_json_file(spark, scratch):
     with open(path, "w") as f:
         f.write(schema_of("machine_os").json())
     assert schema_from_json_file(spark, path) == schema_of("machine_os")
+
+
+def test_fields_are_split_once_a_line(spark):
+    lines = spark.createDataFrame([("1\t2\ta",)], "value string")
+    good = parse_lines(lines, StructType.fromDDL("a INT, b BIGINT, c STRING"), None).where(f"NOT {MALFORMED}")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(r)[:3] for r in good.collect()] == [(1, 2, "a")]

@@ -55,6 +55,19 @@ def test_hourly_pattern_counts_equal_batch(spark, scratch):
     assert got == want
 
 
+def test_running_counts_stay_out_of_executor_memory_in_any_session(spark, scratch):
+    plain = spark.newSession()
+    plain.conf.unset(aggregates.STATE_STORE)
+    src, state = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    visits = plain.range(100).selectExpr("CAST(id % 2 AS int) AS time_id", "id % 10 AS machine_id")
+    visits.write.parquet(src)
+    got = {tuple(r) for r in aggregates.visit_counts_by_day(plain, src, visits.schema, state).collect()}
+    assert got == {(0, 50, 5), (1, 50, 5)}
+    files = [f for _, _, names in os.walk(os.path.join(state, "checkpoint", "state")) for f in names]
+    assert any(f.endswith(".zip") for f in files) and not any(f.endswith(".delta") for f in files)
+    assert plain.conf.get(aggregates.STATE_STORE, None) is None
+
+
 def test_sessions_match_brute_force(spark):
     root = data_root("odd")
     rows = duck(root).execute("""SELECT machine_id, ss2k, lower(domain_name) FROM desktop_visits

co_visitation_site_pairs: count pairs by number, in tasks of bounded size

Symptom: Pairing the domains of each machine spilled to disk, as a task held a count of every pair with both domain names.
Evidence: Over 1.7M visits (0.07 GB), the 12 pairing tasks made 46M pairs, held up to 378 MB each and spilled 376 MB.
Fix: Each domain of a month gets a number, pairs are counted by numbers, and names are joined back to the result. The number of pairs, not the few bytes they are made from, decides over how many tasks machines are dealt.
Effect: at 1 GB of input CPU 1730 -> 1072 s, shuffle 3.61 -> 4.29 GB, spill 2.48 -> 0.00 GB, read 0.32 -> 0.33 GB, longest task 105 -> 9 s, peak JVM execution memory of a task 1577 -> 373 MB; at 6 GB of input CPU 8116 -> 5137 s, shuffle 19.75 -> 27.33 GB, spill 14.06 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 154 -> 18 s, peak JVM execution memory of a task 2126 -> 647 MB; with hot keys, at 1 GB of input CPU 1634 -> 1007 s, shuffle 3.61 -> 4.30 GB, spill 2.48 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 98 -> 8 s, peak JVM execution memory of a task 1577 -> 373 MB.

@@ -9,6 +9,8 @@ a hot group's values are spread over many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from ..session import materialize
 from ..sources.tables import Tables
 from .common import day_attributes, month_text_to_int, with_month, with_top_category
 
+# A task that pairs domains holds a count of each pair: so many take about 200 MB.
+PAIRS_PER_TASK = 2_000_000
+
 
 def monthly_site_audience(spark: SparkSession, root: str) -> DataFrame:
     """Visits, unique machines and unique persons per month and URL pattern."""
@@ -259,28 +264,34 @@ def co_visitation_site_pairs(spark: SparkSession, root: str, min_machines: int =
     (month, domain, machine) rows.  Before the join, domains with fewer than
     ``min_machines`` machines (they cannot reach the threshold in any pair)
     and machines left with a single domain (they form no pair) are removed,
-    which cuts the quadratic part to the rows that can matter.  Adaptive skew
-    handling splits machines with very many domains across tasks, and pair
-    counts are aggregated partially before the shuffle.
+    which cuts the quadratic part to the rows that can matter.  Pairs are
+    counted by two numbers that stand for the domains of a month, and names
+    come back only for the pairs that are returned: tasks hold and shuffle
+    far more pairs than that.  Pair counts are aggregated partially before
+    the shuffle.
     """
     dm = materialize(monthly_domain_machines(spark, root))
-    # Sizes are stored before they are joined: Spark splits a hot key only if neither side is an aggregate on it.
-    size = materialize(dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n")), "domain-sizes")
-    wide = dm.join(size.where(F.col("n") >= min_machines), ["month_num", "domain"], "left_semi")
+    # Stored before they are joined: the numbers have to stay, and Spark splits a hot key only if neither side is an aggregate on it.
+    size = materialize(dm.groupBy("month_num", "domain").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_machines)
+                       .withColumn("site", F.monotonically_increasing_id()), "domain-sizes")
+    wide = dm.join(size, ["month_num", "domain"]).select("month_num", "machine_id", "site")
     span = materialize(wide.groupBy("month_num", "machine_id").agg(F.count(F.lit(1)).alias("k")), "machine-sizes")
-    wide = wide.join(span.where(F.col("k") >= 2), ["month_num", "machine_id"], "left_semi")
+    # Few rows make many pairs, so the pairs decide over how many tasks the machines are dealt.
+    made = span.agg(F.sum(F.col("k") * (F.col("k") - 1) / 2)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(made / PAIRS_PER_TASK))
+    wide = wide.join(span.where(F.col("k") >= 2), ["month_num", "machine_id"], "left_semi").repartition(tasks, "month_num", "machine_id")
     a, b = wide.alias("a"), wide.alias("b")
     pairs = a.join(b, (F.col("a.month_num") == F.col("b.month_num"))
                    & (F.col("a.machine_id") == F.col("b.machine_id"))
-                   & (F.col("a.domain") < F.col("b.domain")))
-    g = (pairs.groupBy(F.col("a.month_num").alias("month_num"), F.col("a.domain").alias("domain_a"),
-                       F.col("b.domain").alias("domain_b"))
+                   & (F.col("a.site") < F.col("b.site")))
+    g = (pairs.groupBy(F.col("a.site").alias("site_a"), F.col("b.site").alias("site_b"))
          .agg(F.count(F.lit(1)).alias("machines")).where(F.col("machines") >= min_machines))
-    sa = size.select("month_num", F.col("domain").alias("domain_a"), F.col("n").alias("na"))
-    sb = size.select("month_num", F.col("domain").alias("domain_b"), F.col("n").alias("nb"))
-    out = g.join(sa, ["month_num", "domain_a"]).join(sb, ["month_num", "domain_b"])
+    sa = size.select("month_num", F.col("site").alias("site_a"), F.col("domain").alias("a"), F.col("n").alias("na"))
+    sb = size.select(F.col("site").alias("site_b"), F.col("domain").alias("b"), F.col("n").alias("nb"))
+    out = g.join(sa, "site_a").join(sb, "site_b")
     jac = F.col("machines") / (F.col("na") + F.col("nb") - F.col("machines"))
-    return out.select("month_num", "domain_a", "domain_b", "machines", jac.alias("jaccard"))
+    return out.select("month_num", F.least("a", "b").alias("domain_a"), F.greatest("a", "b").alias("domain_b"),
+                      "machines", jac.alias("jaccard"))
 
 
 def category_time_share_by_person(spark: SparkSession, root: str) -> DataFrame:

@@ -48,11 +48,12 @@ def publish_bronze(spark: SparkSession, sources: Mapping[str, str | Sequence[str
     each table, what a query by its name sees: ``table_name``, ``row_count``,
     ``quality`` and ``comment``.
     """
-    bronze = load_bronze(spark, sources, bronze_root, run)
+    joined = ("person_demographics", "machine_demographics")
+    bronze = load_bronze(spark, sources, bronze_root, run, read=joined)
     ensure_namespace(spark, namespace)
     tables = {feed: bronze_table(spark, FEEDS[feed], f"{bronze_root}/{feed}") for feed in sources}
-    if {"person_demographics", "machine_demographics"} <= set(sources):
-        rows = desktop_demographics(bronze["person_demographics"], bronze["machine_demographics"])
+    if set(joined) <= set(sources):
+        rows = desktop_demographics(*(bronze[feed] for feed in joined))
         tables[DEMOGRAPHICS] = LiveTable(spark, f"{bronze_root}/{DEMOGRAPHICS}", rows.schema)
         tables[DEMOGRAPHICS].replace(rows)
     found = []
